@@ -252,6 +252,17 @@ unified AS (
         UNION ALL BY NAME SELECT * FROM app_parsed))
 """
 
+#: Current product catalogue from the change log.
+PRODUCT_MASTER_CTE = r"""
+product_master AS (
+  SELECT producto_id, nfc_normalize(trim(nombre)) AS nombre,
+         upper(substr(trim(categoria), 1, 1)) || lower(substr(trim(categoria), 2)) AS categoria,
+         marca, precio_lista, costo_unitario, stock_minimo, version, changed_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY producto_id ORDER BY version DESC) AS rn
+        FROM productos)
+  WHERE rn = 1 AND op <> 'D')
+"""
+
 #: Consolidated Silver on top of :data:`UNIFIED_SALES_CTE`.
 CONSOLIDATED_SILVER_CTE = UNIFIED_SALES_CTE + r""",
 checked AS (
@@ -265,13 +276,7 @@ checked AS (
       CASE WHEN NOT coalesce(producto_id IS NOT NULL, false) THEN 'producto_presente' END],
       lambda x: x IS NOT NULL) AS motivos
   FROM unified),
-product_master AS (
-  SELECT producto_id, nfc_normalize(trim(nombre)) AS nombre,
-         upper(substr(trim(categoria), 1, 1)) || lower(substr(trim(categoria), 2)) AS categoria,
-         marca, precio_lista, costo_unitario, stock_minimo, version, changed_at
-  FROM (SELECT *, row_number() OVER (PARTITION BY producto_id ORDER BY version DESC) AS rn
-        FROM productos)
-  WHERE rn = 1 AND op <> 'D'),
+""" + PRODUCT_MASTER_CTE + r""",
 store_dim AS (
   SELECT tienda_id, min(region) AS region, min(lower(tamano)) AS tamano
   FROM tiendas GROUP BY tienda_id),
