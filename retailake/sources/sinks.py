@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,32 @@ def export_snapshot(df: DataFrame, path: str, day, fmt: str = "csv",
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
+
+
+def _partition_dir(by: Sequence[str], values: Sequence) -> str:
+    return "/".join(f"{c}={v}" for c, v in zip(by, values))
+
+
+def replace_partitions(spark: SparkSession, staged_path: str, target_path: str,
+                       by: Sequence[str], scope: Column | None = None,
+                       fmt: str = "parquet") -> None:
+    """Make the target's partitions within ``scope`` equal to the staged rows.
+
+    Partitions with staged rows are rewritten by a dynamic overwrite; those
+    in scope that existed before but have no staged rows are rewritten with
+    zero rows, so a day whose rows all disappear ends empty instead of
+    keeping stale files.  Other partitions are untouched.  The staged rows
+    must already be written (at ``staged_path``), which also allows a table
+    to be rewritten from its own contents.
+    """
+    staged = spark.read.format(fmt).load(staged_path)
+    new_keys = {tuple(r) for r in staged.select(*by).distinct().collect()}
+    old = spark.read.format(fmt).load(target_path)
+    if scope is not None:
+        old = old.where(scope)
+    old_keys = {tuple(r) for r in old.select(*by).distinct().collect()}
+    overwrite_partitions(staged, target_path, by, fmt)
+    empty = staged.drop(*by).where(F.lit(False))
+    for key in sorted(old_keys - new_keys, key=str):
+        empty.write.format(fmt).mode("overwrite").save(
+            f"{target_path}/{_partition_dir(by, key)}")
