@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retailake.operators import channels, consolidate, dimensions, quality
 from retailake.plans.basic import DEFAULT_AT
 from retailake.session import run_folder
-from retailake.sources import app_events, pos, sinks, web
+from retailake.sources import app_events, media, pos, sinks, web
 from retailake.sources.tables import read_raw
 
 #: Cursor instants of the sample incremental pull (UTC).
@@ -88,6 +88,11 @@ def web_incremental_pull(spark: SparkSession, root: str, after: datetime = PULL_
     return pulled
 
 
+def catalog_media_files(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue of landed media and invoice files."""
+    return media.catalog_files(read_raw(spark, root, "archivos_media"))
+
+
 # -- Unified sales and consolidated Silver ----------------------------------
 
 def unify_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -382,3 +387,10 @@ WEB_INCREMENTAL_PULL_SQL = """
 SELECT * FROM pedidos_web
 WHERE updated_at > TIMESTAMPTZ '2024-06-01 00:00:00+00'
   AND updated_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
+
+CATALOG_MEDIA_FILES_SQL = """
+SELECT path, modification_time, CAST(octet_length(content) AS BIGINT) AS bytes,
+       sha256(content) AS sha256,
+       CASE WHEN contains(path, '.') THEN lower(string_split(path, '.')[-1]) END AS tipo,
+       count(*) OVER (PARTITION BY sha256(content)) AS copias
+FROM archivos_media"""

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailake.operators import baskets as basket_ops
-from retailake.operators import customers, finance, reports
+from retailake.operators import anomalies, customers, finance, reports, star
 from retailake.plans import basic
 from retailake.plans.omnichannel import (CONSOLIDATED_SILVER_CTE, PRODUCT_MASTER_CTE,
-                                         consolidated_silver, parsed_events, products,
-                                         stores)
+                                         consolidated_silver, members, parsed_events,
+                                         products, stores)
 from retailake.session import run_folder
 from retailake.sources import sinks
 from retailake.sources.tables import read_raw
@@ -148,6 +148,30 @@ def recommend_by_browsing(spark: SparkSession, root: str, k: int = TOP_K) -> Dat
     return basket_ops.recommend_by_browsing(app_views(spark, root), lookup, k)
 
 
+# -- Anomalies and the dimensional model -------------------------------------
+
+#: Hours scanned by the sample drop detection (UTC).
+DROPS_START = datetime(2024, 12, 1, 0, tzinfo=timezone.utc)
+DROPS_END = datetime(2024, 12, 31, 23, tzinfo=timezone.utc)
+
+
+def sales_drops(spark: SparkSession, root: str, start: datetime = DROPS_START,
+                end: datetime = DROPS_END) -> DataFrame:
+    return anomalies.sales_drops(consolidated_silver(spark, root), start, end)
+
+
+def star_schema(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the fact and the four dimensions; return the fact read back."""
+    folder = folder or run_folder(spark, "estrella")
+    silver = consolidated_silver(spark, root)
+    tables = star.star_schema(silver, products(spark, root), stores(spark, root),
+                              members(spark, root))
+    for name, df in tables.items():
+        by = ["fecha"] if name == "hechos_ventas" else []
+        sinks.overwrite_path(df, f"{folder}/{name}", by=by)
+    return spark.read.parquet(f"{folder}/hechos_ventas").select(*star.FACT_COLUMNS)
+
+
 # -- Reference SQL (DuckDB) ---------------------------------------------------
 
 _S = "WITH " + CONSOLIDATED_SILVER_CTE
@@ -370,3 +394,24 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY rango)
            FROM cand)
 SELECT cliente_id, CAST(posicion AS INTEGER) AS posicion, producto_id FROM ranked
 WHERE posicion <= 5"""
+
+_H0 = int(DROPS_START.timestamp()) // 3600
+_H1 = int(DROPS_END.timestamp()) // 3600
+
+SALES_DROPS_SQL = _S + f""",
+h AS (SELECT producto_id, CAST(floor(epoch(fecha_hora) / 3600) AS BIGINT) AS hh,
+             sum(monto_total) AS v
+      FROM silver WHERE fecha_hora IS NOT NULL GROUP BY ALL),
+prods AS (SELECT DISTINCT producto_id FROM h WHERE hh BETWEEN {_H0 - 24} AND {_H1}),
+grid AS (SELECT p.producto_id, g.hh FROM prods p, range({_H0 - 24}, {_H1 + 1}) g(hh)),
+filled AS (SELECT g.producto_id, g.hh, coalesce(h.v, 0) AS v
+           FROM grid g LEFT JOIN h ON g.producto_id = h.producto_id AND g.hh = h.hh),
+w AS (SELECT producto_id, hh, v,
+             sum(v) OVER (PARTITION BY producto_id ORDER BY hh
+                          ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS prev
+      FROM filled)
+SELECT producto_id, to_timestamp(hh * 3600) AS hora, CAST(v AS DOUBLE) AS ventas,
+       CAST(prev AS DOUBLE) / 24.0 AS media_previa
+FROM w
+WHERE hh BETWEEN {_H0} AND {_H1} AND CAST(prev AS DOUBLE) / 24.0 > 0
+  AND CAST(v AS DOUBLE) < 0.5 * (CAST(prev AS DOUBLE) / 24.0)"""
