@@ -20,22 +20,26 @@ def sales_drops(silver: DataFrame, start: datetime, end: datetime, lookback: int
     """Hours in [start, end] whose sales fall below ``ratio`` x the mean of
     the previous ``lookback`` hours (empty hours counting as 0).
 
-    Sparse and exact: each hour with sales feeds the trailing sums of the
-    ``lookback`` hours after it, so only hours with a positive trailing mean
-    are ever materialised; no dense product x hour grid is built.
+    Sparse, exact and one pass: each hour with sales is sent to itself (as
+    that hour's sales) and to the ``lookback`` hours after it (as part of
+    their trailing sum), and one aggregate adds both up.  Only hours with a
+    positive trailing mean are ever materialised; no dense product x hour
+    grid is built.
     """
     h0 = int(start.timestamp()) // 3600
     h1 = int(end.timestamp()) // 3600
     hourly = hourly_sales(silver.where(
         (F.unix_seconds("fecha_hora") >= F.lit((h0 - lookback) * 3600))
         & (F.unix_seconds("fecha_hora") < F.lit((h1 + 1) * 3600))))
-    spread = (hourly.select("producto_id", "_v", F.explode(
-                F.sequence(F.col("_h") + 1, F.col("_h") + lookback)).alias("_t"))
-              .where(F.col("_t").between(h0, h1))
-              .groupBy("producto_id", F.col("_t").alias("_h")).agg(F.sum("_v").alias("_prev")))
-    joined = spread.join(hourly, ["producto_id", "_h"], "left")
-    ventas = F.coalesce(F.col("_v"), F.lit(0)).cast("double")
-    media = F.col("_prev").cast("double") / float(lookback)
-    return (joined.select("producto_id", F.timestamp_seconds(F.col("_h") * 3600).alias("hora"),
+    shifted = (hourly.select("producto_id", "_h", "_v",
+                             F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("_k"))
+               .withColumn("_t", F.col("_h") + F.col("_k"))
+               .where(F.col("_t").between(h0, h1)))
+    totals = (shifted.groupBy("producto_id", "_t")
+              .agg(F.sum(F.when(F.col("_k") == 0, F.col("_v"))).alias("_own"),
+                   F.sum(F.when(F.col("_k") > 0, F.col("_v"))).alias("_prev")))
+    ventas = F.coalesce(F.col("_own"), F.lit(0)).cast("double")
+    media = F.coalesce(F.col("_prev"), F.lit(0)).cast("double") / float(lookback)
+    return (totals.select("producto_id", F.timestamp_seconds(F.col("_t") * 3600).alias("hora"),
                           ventas.alias("ventas"), media.alias("media_previa"))
             .where((F.col("media_previa") > 0) & (F.col("ventas") < ratio * F.col("media_previa"))))

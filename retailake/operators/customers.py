@@ -24,9 +24,10 @@ def completed_until(silver: DataFrame, as_of: date) -> DataFrame:
                         & (F.col("fecha") <= F.lit(as_of)))
 
 
-def rfm(silver: DataFrame, as_of: date, days: int = 90) -> DataFrame:
-    """Per customer: days since the last completed sale, and count and sum of
-    completed sales from ``as_of - days`` (inclusive) to ``as_of``.
+def rfm_with_lifetime(silver: DataFrame, as_of: date, days: int = 90) -> DataFrame:
+    """Per customer, in one aggregate: days since the last completed sale,
+    count and sum of completed sales from ``as_of - days`` (inclusive) to
+    ``as_of``, and the sum of all completed sales up to ``as_of``.
 
     Later rows are ignored.  Monetary is NULL for a customer with no sale in
     the window, while frequency is 0.
@@ -36,13 +37,19 @@ def rfm(silver: DataFrame, as_of: date, days: int = 90) -> DataFrame:
     return (completed_until(silver, as_of).groupBy("cliente_id")
             .agg(F.datediff(F.lit(as_of), F.max("fecha")).alias("recency"),
                  F.count_if(recent).alias("frequency"),
-                 F.sum(F.when(recent, F.col("monto_total"))).cast("double").alias("monetary")))
+                 F.sum(F.when(recent, F.col("monto_total"))).cast("double").alias("monetary"),
+                 F.sum("monto_total").cast("double").alias("valor_lifetime")))
+
+
+def rfm(silver: DataFrame, as_of: date, days: int = 90) -> DataFrame:
+    """Recency, frequency and monetary value per customer (see
+    :func:`rfm_with_lifetime`)."""
+    return rfm_with_lifetime(silver, as_of, days).drop("valor_lifetime")
 
 
 def lifetime_value(silver: DataFrame, as_of: date) -> DataFrame:
     """Sum of all of a customer's completed sales up to ``as_of``."""
-    return (completed_until(silver, as_of).groupBy("cliente_id")
-            .agg(F.sum("monto_total").cast("double").alias("valor_lifetime")))
+    return rfm_with_lifetime(silver, as_of).select("cliente_id", "valor_lifetime")
 
 
 def exact_percentiles(df: DataFrame, col: str, fractions=QUINTILES) -> list[float]:
@@ -75,9 +82,14 @@ def _below(col: str, cuts: list[float]):
                F.lit(0))
 
 
-def segment_customers(rfm_df: DataFrame, lifetime: DataFrame) -> DataFrame:
+def segment_customers(rfm_df: DataFrame) -> DataFrame:
     """Quintile scores R, F, M (equal values score alike), the code 'RFM'
-    and lifetime value.  Recent customers score high on R."""
+    and lifetime value.  Recent customers score high on R.
+
+    ``rfm_df`` comes from :func:`rfm_with_lifetime`.  Cut points need three
+    passes over it, so it should be a written table rather than a plan that
+    recomputes Silver each time.
+    """
     base = rfm_df.withColumn("monetary", F.coalesce("monetary", F.lit(0.0)))
     cuts = {c: exact_percentiles(base, c) for c in ("recency", "frequency", "monetary")}
     scored = base.select(
@@ -88,7 +100,7 @@ def segment_customers(rfm_df: DataFrame, lifetime: DataFrame) -> DataFrame:
     return (scored.withColumn("segmento_rfm", F.concat(F.col("r").cast("string"),
                                                        F.col("f").cast("string"),
                                                        F.col("m").cast("string")))
-            .join(lifetime, "cliente_id", "left")
+            .join(base.select("cliente_id", "valor_lifetime"), "cliente_id")
             .select("cliente_id", "r", "f", "m", "segmento_rfm", "valor_lifetime"))
 
 

@@ -52,6 +52,12 @@ def consolidated_silver(spark: SparkSession, root: str) -> DataFrame:
                                    members(spark, root))
 
 
+def written_silver(spark: SparkSession, root: str, label: str = "silver_consolidada") -> DataFrame:
+    """Consolidated Silver written once (unpartitioned) and read back, for
+    jobs that read Silver several times."""
+    return sinks.materialize(spark, consolidated_silver(spark, root), run_folder(spark, label))
+
+
 # -- Landing jobs -------------------------------------------------------------
 
 def pos_csv_landing(spark: SparkSession, root: str, at: datetime = DEFAULT_AT,

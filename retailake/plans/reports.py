@@ -12,7 +12,7 @@ from retailake.operators import anomalies, customers, finance, reports, star
 from retailake.plans import basic
 from retailake.plans.omnichannel import (CONSOLIDATED_SILVER_CTE, PRODUCT_MASTER_CTE,
                                          consolidated_silver, members, parsed_events,
-                                         products, stores)
+                                         products, stores, written_silver)
 from retailake.session import run_folder
 from retailake.sources import sinks
 from retailake.sources.tables import read_raw
@@ -88,22 +88,27 @@ def rfm(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
     return _write_read(spark, df, "gold_rfm")
 
 
+def _rfm_table(spark: SparkSession, root: str, as_of: date) -> DataFrame:
+    """RFM with lifetime value, written once: segmentation reads it several times."""
+    df = customers.rfm_with_lifetime(consolidated_silver(spark, root), as_of)
+    return sinks.materialize(spark, df, run_folder(spark, "rfm"))
+
+
 def segment_customers(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
-    silver = consolidated_silver(spark, root)
-    return customers.segment_customers(customers.rfm(silver, as_of),
-                                       customers.lifetime_value(silver, as_of))
+    return customers.segment_customers(_rfm_table(spark, root, as_of))
 
 
 def churn_probability(spark: SparkSession, root: str, as_of: date = AS_OF,
                       horizon: int = 90) -> DataFrame:
-    return customers.churn_probability(consolidated_silver(spark, root), as_of, horizon)
+    """Churn scores; Silver is written once because training and scoring
+    both read it."""
+    return customers.churn_probability(written_silver(spark, root), as_of, horizon)
 
 
 def customer_profile(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
-    silver = consolidated_silver(spark, root)
-    r = customers.rfm(silver, as_of)
-    seg = customers.segment_customers(r, customers.lifetime_value(silver, as_of))
-    return customers.customer_profile(read_raw(spark, root, "miembros"), r, seg)
+    r = _rfm_table(spark, root, as_of)
+    seg = customers.segment_customers(r)
+    return customers.customer_profile(read_raw(spark, root, "miembros"), r.drop("valor_lifetime"), seg)
 
 
 # -- Baskets and recommendations ---------------------------------------------
@@ -132,7 +137,9 @@ def also_bought(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 
 
 def recommend_by_profile(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
-    return basket_ops.recommend_by_profile(consolidated_silver(spark, root), k)
+    """Segment best sellers not yet bought; Silver is written once because
+    the ranking, the purchases and the customers all read it."""
+    return basket_ops.recommend_by_profile(written_silver(spark, root), k)
 
 
 def app_views(spark: SparkSession, root: str) -> DataFrame:

@@ -55,11 +55,14 @@ def parse_events(raw: DataFrame) -> DataFrame:
 def first_delivery(events: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per event id: the earliest offset wins; rows without id stay.
 
-    An aggregate (min_by over the offset) rather than a sorted window, so
-    redeliveries collapse map-side before the shuffle.
+    One aggregate (min_by over the offset), so redeliveries collapse map-side
+    before the shuffle; a row without id is grouped by its own offset and so
+    stays on its own.
     """
-    cols = [c for c in events.columns if c != key]
-    keyed = (events.where(F.col(key).isNotNull()).groupBy(key)
-             .agg(F.min_by(F.struct(*cols), F.col("offset")).alias("_r"))
-             .select(key, "_r.*"))
-    return keyed.unionByName(events.where(F.col(key).isNull())).select(*events.columns)
+    cols = [c for c in events.columns if c not in (key, "offset")]
+    group = F.struct(F.col(key), F.when(F.col(key).isNull(), F.col("offset")).alias("_o"))
+    return (events.groupBy(group.alias("_g"))
+            .agg(F.min("offset").alias("offset"),
+                 F.min_by(F.struct(*cols), F.col("offset")).alias("_r"))
+            .select(F.col(f"_g.{key}").alias(key), "offset", "_r.*")
+            .select(*events.columns))

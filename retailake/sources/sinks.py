@@ -98,3 +98,13 @@ def replace_partitions(spark: SparkSession, staged_path: str, target_path: str,
     for key in sorted(old_keys - new_keys, key=str):
         empty.write.format(fmt).mode("overwrite").save(
             f"{target_path}/{_partition_dir(by, key)}")
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back, for plans that use it several times.
+
+    The written files replace recomputation from the raw inputs, both for
+    each later use and when an executor holding intermediate data is lost.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

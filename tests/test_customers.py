@@ -43,8 +43,7 @@ def test_exact_percentiles_match_linear_interpolation(spark):
 def test_segments_score_equal_values_alike(spark):
     rows = [(f"c{i}", 10 * (i % 5), i % 3, float(i % 4) if i % 6 else None) for i in range(60)]
     rfm = spark.createDataFrame(rows, "cliente_id string, recency int, frequency long, monetary double")
-    life = rfm.select("cliente_id", F.lit(1.0).alias("valor_lifetime"))
-    seg = customers.segment_customers(rfm, life).collect()
+    seg = customers.segment_customers(rfm.withColumn("valor_lifetime", F.lit(1.0))).collect()
     by_key = {}
     for r, src in zip(sorted(seg, key=lambda r: int(r["cliente_id"][1:])), rows):
         assert r["segmento_rfm"] == f"{r['r']}{r['f']}{r['m']}"
