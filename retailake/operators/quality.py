@@ -61,6 +61,22 @@ def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Rows whose columns equal the given values (a pushed-down filter)."""
+    cond = F.lit(True)
+    for c, v in values.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return df.where(cond)
+
+
+def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest in ``order_by`` (remaining columns break
+    ties), rows with a NULL key dropped.  An aggregate, not a sorted window."""
+    from retailake.operators.dimensions import latest_by
+
+    return latest_by(require_not_null(df, keys), list(keys), list(order_by))
+
+
 def validate_sales(df: DataFrame, max_amount: int = MAX_AMOUNT, max_qty: int = MAX_QTY) -> DataFrame:
     """Only rows passing every sales rule (one conjunctive filter)."""
     cond = F.lit(True)

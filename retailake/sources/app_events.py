@@ -7,7 +7,7 @@ is flagged ``corrupto`` and its parsed fields are NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,17 @@ PARSED_COLUMNS = ("offset", "received_at", "event_id", "event_time", "event_type
                   "quantity", "price", "user_id", "session_id", "ciudad", "corrupto", "payload")
 
 
+def read_json_events(spark: SparkSession, root: str, schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """JSON-lines event files under ``root`` with optional or missing fields.
+
+    Every declared field is read (missing ones as NULL); malformed lines are
+    kept whole in ``_corrupt_record`` instead of failing the read.
+    """
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", _CORRUPT).option("recursiveFileLookup", "true")
+            .json(root).withColumn("archivo", F.col("_metadata.file_path")))
+
+
 def parse_events(raw: DataFrame) -> DataFrame:
     """Typed app events, one row per input row (redeliveries stay)."""
     j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,

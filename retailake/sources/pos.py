@@ -36,23 +36,32 @@ TIME_PATTERNS = {"formato1": "yyyy-MM-dd HH:mm:ss", "formato2": "dd/MM/yyyy HH:m
 LANDED_COLUMNS = ("formato",) + SHARED_FIELDS + ("archivo", "leido_en", "ingested_at")
 
 
-def csv_schema(layout: str) -> T.StructType:
-    """Schema of one layout's CSV: every field as text, plus a corrupt-record column."""
-    fields = [T.StructField(name, T.StringType()) for name in LAYOUTS[layout]]
-    return T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
-
-
-def read_pos_csv(spark: SparkSession, root: str, layout: str) -> DataFrame:
-    """Read one layout's CSV drops under ``root`` (year/month/day/hour folders).
-
-    Every field is read as text so that junk never fails the read; the file
-    path becomes ``archivo`` and the file's modification time ``leido_en``.
+def read_pos_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Read every POS CSV drop under ``root`` (year/month/day/hour folders).
+
+    Both layouts have five fields with the same meaning by position, so all
+    files are read in one scan as five text columns without a header.  Each
+    file's own first line (its header) names its layout: the header rows
+    give a small per-file layout table, which is joined back and the header
+    rows dropped.  ``archivo`` is the file path relative to ``root`` and
+    ``leido_en`` the file's modification time.
     """
-    df = (spark.read.schema(csv_schema(layout)).option("header", "true")
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-          .option("recursiveFileLookup", "true").csv(root))
-    return df.select(*LAYOUTS[layout], F.col("_metadata.file_path").alias("archivo"),
-                     F.col("_metadata.file_modification_time").alias("leido_en"))
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(5)])
+    rows = (spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", "true").csv(root)
+            .select("*", F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_modification_time").alias("leido_en")))
+    headers = {LAYOUTS[k][0]: k for k in LAYOUTS}
+    is_header = F.col("_c0").isin(*headers) & F.col("_c1").isin(LAYOUTS["formato1"][1],
+                                                                 LAYOUTS["formato2"][1])
+    layout = F.when(F.col("_c0") == LAYOUTS["formato1"][0], F.lit("formato1")).otherwise(F.lit("formato2"))
+    per_file = rows.where(is_header).select("_path", layout.alias("formato")).distinct()
+    base = root.rstrip("/") + "/"
+    base = base[len("file:"):] if base.startswith("file:") else base
+    rel = F.substring(F.col("_path"), F.locate(base, F.col("_path")) + len(base), 1 << 30)
+    return (rows.where(~is_header).join(per_file, "_path")
+            .select("formato", *[F.col(f"_c{i}").alias(n) for i, n in enumerate(SHARED_FIELDS)],
+                    rel.alias("archivo"), "leido_en"))
 
 
 def to_shared_names(df: DataFrame, layout: str) -> DataFrame:
@@ -70,6 +79,11 @@ def land_pos(layout1: DataFrame, layout2: DataFrame, at: datetime) -> DataFrame:
             .withColumn("ingested_at", F.lit(at).cast("timestamp")))
 
 
+def land_pos_files(spark: SparkSession, root: str, at: datetime) -> DataFrame:
+    """CSV drops under ``root`` as one Bronze frame (see :func:`read_pos_csv`)."""
+    return read_pos_csv(spark, root).withColumn("ingested_at", F.lit(at).cast("timestamp"))
+
+
 def with_read_partitions(landed: DataFrame, offset: str = BUSINESS_OFFSET) -> DataFrame:
     """Add year, month, day and hour of ``leido_en`` in business time."""
     local = F.from_utc_timestamp(F.col("leido_en"), offset)
@@ -111,9 +125,6 @@ def enforce_layout2(df: DataFrame) -> DataFrame:
     not a failure; a non-NULL value that fails to cast gives NULL and
     ``valido = false``.  A missing required column fails the job.
     """
-    missing = [c for c in LAYOUTS["formato2"] + ("archivo", "leido_en") if c not in df.columns]
-    if missing:
-        raise ValueError(f"layout-2 input lacks required columns: {missing}")
     typed = {
         "store_id": clean_code("store_id"),
         "sale_date": parse_local_timestamp(F.col("sale_date"), TIME_PATTERNS["formato2"]),
@@ -121,8 +132,24 @@ def enforce_layout2(df: DataFrame) -> DataFrame:
         "qty": parse_int_text("qty"),
         "amount": parse_decimal_text("amount"),
     }
-    failed = [F.col(c).isNotNull() & typed[c].isNull() for c in ("sale_date", "qty", "amount")]
-    valid = ~(failed[0] | failed[1] | failed[2])
-    return df.select(*[typed[c].alias(c) if c in typed else F.col(c)
-                       for c in ("store_id", "sale_date", "item_code", "qty", "amount")],
-                     "archivo", "leido_en", valid.alias("valido"))
+    return enforce_schema(df, typed, required=LAYOUTS["formato2"] + ("archivo", "leido_en"),
+                          keep=("archivo", "leido_en"))
+
+
+def enforce_schema(df: DataFrame, casts: dict, required=(), keep=(),
+                   flag: str = "valido") -> DataFrame:
+    """Hold text fields to a typed contract.
+
+    ``casts`` maps each column to the typed expression that parses it (NULL
+    when it cannot).  A missing required column fails the job; a NULL field
+    stays NULL and is not a failure; a non-NULL value that fails its cast
+    gives NULL and marks the row ``flag = false``.
+    """
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks required columns: {missing}")
+    failed = F.lit(False)
+    for c, typed in casts.items():
+        failed = failed | (F.col(c).isNotNull() & typed.isNull())
+    return df.select(*[typed.alias(c) for c, typed in casts.items()], *keep,
+                     (~failed).alias(flag))
