@@ -97,8 +97,7 @@ def _written_gold(spark: SparkSession, df: DataFrame, label: str, path: str | No
                   by: tuple[str, ...] = ()) -> DataFrame:
     path = path or run_folder(spark, label)
     sinks.overwrite_path(df, path, by=by)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def executive_dashboard(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

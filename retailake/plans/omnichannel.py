@@ -157,7 +157,8 @@ def omnichannel_silver(spark: SparkSession, root: str, folder: str | None = None
                                      members(spark, root))
     sinks.overwrite_path(silver, f"{folder}/silver_ventas", by=["fecha", "canal"])
     sinks.overwrite_path(rejected, f"{folder}/cuarentena")
-    return spark.read.parquet(f"{folder}/silver_ventas").select(*consolidate.SILVER_COLUMNS)
+    return (spark.read.schema(silver.schema).parquet(f"{folder}/silver_ventas")
+            .select(*consolidate.SILVER_COLUMNS))
 
 
 # -- Reference SQL (DuckDB) ---------------------------------------------------

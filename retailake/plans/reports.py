@@ -30,7 +30,7 @@ def _write_read(spark: SparkSession, df: DataFrame, label: str, by=(), dynamic=F
         sinks.overwrite_partitions(df, path, by)
     else:
         sinks.overwrite_path(df, path, by)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # -- Daily and monthly reports ------------------------------------------------
@@ -176,7 +176,8 @@ def star_schema(spark: SparkSession, root: str, folder: str | None = None) -> Da
     for name, df in tables.items():
         by = ["fecha"] if name == "hechos_ventas" else []
         sinks.overwrite_path(df, f"{folder}/{name}", by=by)
-    return spark.read.parquet(f"{folder}/hechos_ventas").select(*star.FACT_COLUMNS)
+    fact = tables["hechos_ventas"]
+    return spark.read.schema(fact.schema).parquet(f"{folder}/hechos_ventas").select(*star.FACT_COLUMNS)
 
 
 # -- Reference SQL (DuckDB) ---------------------------------------------------

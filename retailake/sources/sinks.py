@@ -87,9 +87,10 @@ def replace_partitions(spark: SparkSession, staged_path: str, target_path: str,
     must already be written (at ``staged_path``), which also allows a table
     to be rewritten from its own contents.
     """
-    staged = spark.read.format(fmt).load(staged_path)
-    new_keys = {tuple(r) for r in staged.select(*by).distinct().collect()}
     old = spark.read.format(fmt).load(target_path)
+    # The target's schema also reads a staged folder that received no rows.
+    staged = spark.read.format(fmt).schema(old.schema).load(staged_path)
+    new_keys = {tuple(r) for r in staged.select(*by).distinct().collect()}
     if scope is not None:
         old = old.where(scope)
     old_keys = {tuple(r) for r in old.select(*by).distinct().collect()}

@@ -66,10 +66,10 @@ def incremental_pull(spark: SparkSession, orders: DataFrame, bronze_path: str,
         return orders.where(F.lit(False))
     pulled = pull_range(orders, after, upto)
     tag = f"{(after.isoformat() if after else 'start')}__{upto.isoformat()}"
-    (pulled.withColumn("pull_range", F.lit(tag)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("pull_range")
-     .parquet(bronze_path))
+    tagged = pulled.withColumn("pull_range", F.lit(tag))
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pull_range").parquet(bronze_path))
     save_cursor(spark, cursor_path, upto)
-    return (spark.read.parquet(bronze_path).where(F.col("pull_range") == tag)
+    return (spark.read.schema(tagged.schema).parquet(bronze_path).where(F.col("pull_range") == tag)
             .drop("pull_range").select(*orders.columns))
 
