@@ -145,3 +145,25 @@ def unify_channels(pos_landed: DataFrame, web_orders: DataFrame,
     """Stack POS, web and app sales in the shared shape."""
     return (pos_sales(pos_landed).unionByName(web_sales(web_orders))
             .unionByName(app_sales(app_events)).select(*UNIFIED_COLUMNS))
+
+
+def normalize_sales(df: DataFrame, time_col: str = "fecha_hora",
+                    fmt: str = "yyyy-MM-dd HH:mm:ss",
+                    money: tuple[str, ...] = ("monto_unitario", "monto_total", "descuento")) -> DataFrame:
+    """Normalise a sales frame: local time text parsed (UTC-3), money rounded
+    half up to 2 places, channel upper case, status lower case."""
+    from pyspark.sql import types as T
+
+    from retailake.functions import parse_local_timestamp
+
+    out = df
+    if isinstance(df.schema[time_col].dataType, T.StringType):
+        out = out.withColumn(time_col, parse_local_timestamp(F.col(time_col), fmt))
+    for m in money:
+        if m in df.columns:
+            out = out.withColumn(m, F.round(F.col(m), 2).try_cast("decimal(10,2)"))
+    if "canal" in df.columns:
+        out = out.withColumn("canal", F.upper(F.trim("canal")))
+    if "estado" in df.columns:
+        out = out.withColumn("estado", F.lower(F.trim("estado")))
+    return out

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailake.functions import (BUSINESS_OFFSET, clean_code, parse_decimal_text,
+from retailake.functions import (business_day, clean_code, local_hour, parse_decimal_text,
                                  parse_int_text, parse_local_timestamp)
 
 #: Shared Bronze names, in order, and each layout's own header for them.
@@ -84,11 +84,12 @@ def land_pos_files(spark: SparkSession, root: str, at: datetime) -> DataFrame:
     return read_pos_csv(spark, root).withColumn("ingested_at", F.lit(at).cast("timestamp"))
 
 
-def with_read_partitions(landed: DataFrame, offset: str = BUSINESS_OFFSET) -> DataFrame:
-    """Add year, month, day and hour of ``leido_en`` in business time."""
-    local = F.from_utc_timestamp(F.col("leido_en"), offset)
-    return landed.withColumns({"anio": F.year(local), "mes": F.month(local),
-                               "dia": F.dayofmonth(local), "hora": F.hour(local)})
+def with_read_partitions(landed: DataFrame) -> DataFrame:
+    """Add year, month, day and hour of ``leido_en`` in business time (UTC-3),
+    computed from the instant itself so the session time zone does not matter."""
+    day = business_day(F.col("leido_en"))
+    return landed.withColumns({"anio": F.year(day), "mes": F.month(day),
+                               "dia": F.dayofmonth(day), "hora": local_hour(F.col("leido_en"))})
 
 
 def parsed_time(landed: DataFrame) -> Column:

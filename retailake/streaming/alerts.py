@@ -72,3 +72,17 @@ def low_stock_alerts(readings: DataFrame, products: DataFrame, delay: str = "14
             .dropDuplicates(["tienda_id", "producto_id", "fecha", "stock", "_t"]).drop("_t"))
 
 
+
+
+def threshold_alerts(readings: DataFrame, limits: DataFrame, keys: list[str], value: str,
+                     low: str = "minimo", high: str = "maximo") -> DataFrame:
+    """One alert row per reading outside its key's bounds (stream or batch).
+
+    ``limits`` holds the keys and optional ``low``/``high`` bounds; a NULL
+    bound never fires.  The limit table is broadcast after a size check.
+    """
+    joined = readings.join(bounded_broadcast(limits.select(*keys, low, high)), keys, "inner")
+    below = F.coalesce(F.col(value) < F.col(low), F.lit(False))
+    above = F.coalesce(F.col(value) > F.col(high), F.lit(False))
+    return (joined.where(below | above)
+            .withColumn("alerta", F.when(below, F.lit("bajo_minimo")).otherwise(F.lit("sobre_maximo"))))

@@ -154,3 +154,21 @@ def test_expectations_one_row_per_check(spark):
     got = {r["regla"]: (r["total"], r["fallidos"], r["aprobados"])
            for r in quality.run_expectations(df, quality.default_sales_expectations()).collect()}
     assert got == {"id_presente": (3, 1, 2), "monto_en_rango": (3, 1, 2), "estado_valido": (3, 1, 2)}
+
+
+def test_normalize_sales(spark):
+    df = spark.createDataFrame([("2024-03-01 10:00:00", Decimal("1.005"), " web ", " Completado ")],
+                               "fecha_hora string, monto_total decimal(12,3), canal string, estado string")
+    row = channels.normalize_sales(df).first()
+    assert row["fecha_hora"] == datetime(2024, 3, 1, 13, 0)
+    assert row["monto_total"] == Decimal("1.01")
+    assert (row["canal"], row["estado"]) == ("WEB", "completado")
+
+
+def test_threshold_alerts(spark):
+    from retailake.streaming.alerts import threshold_alerts
+    readings = spark.createDataFrame([("s1", 5), ("s1", 50), ("s2", 7), ("s3", 1)], "sensor string, v int")
+    limits = spark.createDataFrame([("s1", 10, 40), ("s2", None, 5)], "sensor string, minimo int, maximo int")
+    got = sorted((r["sensor"], r["v"], r["alerta"]) for r in
+                 threshold_alerts(readings, limits, ["sensor"], "v").collect())
+    assert got == [("s1", 5, "bajo_minimo"), ("s1", 50, "sobre_maximo"), ("s2", 7, "sobre_maximo")]
