@@ -16,13 +16,13 @@ from retailake.functions.parsing import (
     parse_iso_event_time,
     strict_date,
 )
-from retailake.functions.money import half_up, money, ratio
+from retailake.functions.money import money, ratio
 from retailake.functions.text import capitalize_first, clean_code, nfc
 from retailake.functions.ids import digest
 
 __all__ = [
     "BUSINESS_OFFSET", "business_day", "local_hour", "parse_decimal_text",
     "parse_int_text", "parse_local_timestamp", "parse_iso_event_time",
-    "strict_date", "half_up", "money", "ratio", "capitalize_first",
+    "strict_date", "money", "ratio", "capitalize_first",
     "clean_code", "nfc", "digest",
 ]

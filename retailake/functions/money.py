@@ -10,13 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def half_up(col: Column, places: int = 2) -> Column:
-    """Round half away from zero (``round``, not banker's ``bround``)."""
-    return F.round(col, places)
-
-
 def ratio(numerator: Column, denominator: Column, places: int | None = None) -> Column:
-    """numerator / denominator, NULL on a zero or NULL denominator."""
+    """numerator / denominator, NULL on a zero or NULL denominator; rounded
+    half up (``round``, not banker's ``bround``) when ``places`` is given."""
     q = F.try_divide(numerator, denominator)
     return q if places is None else F.round(q, places)
 
@@ -24,8 +20,3 @@ def ratio(numerator: Column, denominator: Column, places: int | None = None) ->
 def money(col: Column) -> Column:
     """Report a decimal amount as double."""
     return col.cast("double")
-
-
-def mean_of(total: Column, count: Column) -> Column:
-    """Unrounded mean as double: exact decimal total over a count."""
-    return F.try_divide(total.cast("double"), count)

@@ -63,3 +63,34 @@ def category_pnl(sales: DataFrame, products: DataFrame, returns: DataFrame,
     return total.select("mes", "categoria", *[F.col(p).cast("double").alias(p) for p in parts],
                         bruto.cast("double").alias("margen_bruto"),
                         (bruto - F.col("gastos")).cast("double").alias("margen_neto"))
+
+
+def return_rate(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per product and month: units and revenue sold, units and amount
+    returned, and the two return rates.
+
+    A return belongs to the product of its sale rows when they name a single
+    product (otherwise it is not attributed).  Sales are counted in the month
+    of the sale and returns in the month of the return.  Both sides are
+    aggregated to (product, month) before they meet.
+    """
+    sale_product = (sales.groupBy("transaction_id")
+                    .agg(F.count_distinct("producto_id").alias("_np"),
+                         F.min("producto_id").alias("_p"))
+                    .where(F.col("_np") == 1)
+                    .select("transaction_id", F.col("_p").alias("producto_id")))
+    sold = (sales.groupBy("producto_id", F.trunc("fecha", "month").alias("mes"))
+            .agg(F.sum("cantidad").alias("unidades_vendidas"), F.sum("monto").alias("_ventas")))
+    returned = (returns.dropDuplicates(["devolucion_id"]).join(sale_product, "transaction_id")
+                .groupBy("producto_id", F.trunc("fecha", "month").alias("mes"))
+                .agg(F.sum("cantidad").alias("unidades_devueltas"), F.sum("monto").alias("_devuelto")))
+    joined = sold.join(returned, ["producto_id", "mes"], "full_outer")
+    vendidas = F.coalesce(F.col("unidades_vendidas"), F.lit(0)).cast("long")
+    devueltas = F.coalesce(F.col("unidades_devueltas"), F.lit(0)).cast("long")
+    ventas = F.coalesce(F.col("_ventas"), F.lit(0)).cast("double")
+    devuelto = F.coalesce(F.col("_devuelto"), F.lit(0)).cast("double")
+    return joined.select(
+        "producto_id", "mes", vendidas.alias("unidades_vendidas"), ventas.alias("ventas"),
+        devueltas.alias("unidades_devueltas"), devuelto.alias("monto_devuelto"),
+        F.when(vendidas != 0, devueltas / vendidas).alias("tasa_unidades"),
+        F.when(ventas != 0, devuelto / ventas).alias("tasa_monto"))

@@ -139,3 +139,19 @@ def alerts(results: DataFrame) -> DataFrame:
     """Alert rows for checks that failed at least once."""
     return results.where(F.col("fallidos") > 0).withColumn(
         "alerta", F.concat(F.lit("expectativa fallida: "), F.col("regla")))
+
+
+def rejection_trend(checked: DataFrame, day, col: str = "motivos") -> DataFrame:
+    """Per day and rule: rows failing the rule, rows of the day and their share.
+
+    ``checked`` carries the failed-rule array of every row (:func:`check`).
+    Failures are exploded and counted per (day, rule); day totals come from
+    the same scan; both are aggregates, so a hot day costs one row per task.
+    """
+    dated = checked.withColumn("_dia", day)
+    totals = dated.groupBy("_dia").agg(F.count(F.lit(1)).alias("filas"))
+    fails = (dated.select("_dia", F.explode(col).alias("regla"))
+             .groupBy("_dia", "regla").agg(F.count(F.lit(1)).alias("rechazadas")))
+    return (fails.join(totals, fails["_dia"].eqNullSafe(totals["_dia"]))
+            .select(fails["_dia"].alias("fecha"), "regla", "rechazadas", "filas",
+                    (F.col("rechazadas") / F.col("filas")).alias("proporcion")))

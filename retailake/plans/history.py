@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailake.operators import channels, history
-from retailake.operators.dimensions import latest_by
 from retailake.plans.basic import DEFAULT_AT
 from retailake.plans.omnichannel import (CONSOLIDATED_SILVER_CTE, PRODUCT_MASTER_CTE,
                                          consolidated_silver, products)
@@ -191,10 +190,6 @@ def append_evolving(spark: SparkSession, root: str, at: datetime = EVOLVE_AT,
             .select("cliente_id", "segmento", "region", "fecha_alta", "updated_at"))
 
 
-def latest_members(spark: SparkSession, root: str) -> DataFrame:
-    return latest_by(read_raw(spark, root, "miembros"), ["cliente_id"], ["updated_at"])
-
-
 # -- Reference SQL (DuckDB) ---------------------------------------------------
 
 PRODUCT_AS_OF_VERSION_SQL = """

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailake.functions import business_day
 from retailake.operators import channels, consolidate, dimensions, quality
 from retailake.plans.basic import DEFAULT_AT
 from retailake.session import run_folder
@@ -134,6 +135,13 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("duplicados", F.lit(0)).alias("duplicados"), "porcentaje"))
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per business day and rule: unified rows failing it, rows of the day
+    and their share, to alert on rising rejection rates."""
+    checked = quality.check(unified_sales(spark, root), quality.sales_rules())
+    return quality.rejection_trend(checked, business_day(F.col("fecha_hora")))
+
+
 def run_expectations(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_expectations(unified_sales(spark, root),
                                     quality.default_sales_expectations())
@@ -401,3 +409,12 @@ SELECT path, modification_time, CAST(octet_length(content) AS BIGINT) AS bytes,
        CASE WHEN contains(path, '.') THEN lower(string_split(path, '.')[-1]) END AS tipo,
        count(*) OVER (PARTITION BY sha256(content)) AS copias
 FROM archivos_media"""
+
+QUARANTINE_TREND_SQL = "WITH " + CONSOLIDATED_SILVER_CTE + """,
+d AS (SELECT *, CAST(CAST(fecha_hora AT TIME ZONE 'UTC' AS TIMESTAMP) - INTERVAL 3 HOUR AS DATE) AS dia
+      FROM checked),
+t AS (SELECT dia, count(*) AS filas FROM d GROUP BY dia),
+f AS (SELECT dia, regla, count(*) AS rechazadas
+      FROM (SELECT dia, unnest(motivos) AS regla FROM d) GROUP BY dia, regla)
+SELECT f.dia AS fecha, f.regla, f.rechazadas, t.filas, f.rechazadas / t.filas AS proporcion
+FROM f JOIN t ON f.dia IS NOT DISTINCT FROM t.dia"""

@@ -75,6 +75,11 @@ def category_pnl(spark: SparkSession, root: str) -> DataFrame:
                                 read_raw(spark, root, "gastos"))
 
 
+def return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and month: units and revenue sold, returned, and the rates."""
+    return finance.return_rate(basic.basic_silver(spark, root), read_raw(spark, root, "devoluciones"))
+
+
 def enrich_inner_sales(spark: SparkSession, root: str) -> DataFrame:
     return finance.enrich_inner(basic.basic_silver(spark, root), products(spark, root),
                                 stores(spark, root))
@@ -423,3 +428,22 @@ SELECT producto_id, to_timestamp(hh * 3600) AS hora, CAST(v AS DOUBLE) AS ventas
 FROM w
 WHERE hh BETWEEN {_H0} AND {_H1} AND CAST(prev AS DOUBLE) / 24.0 > 0
   AND CAST(v AS DOUBLE) < 0.5 * (CAST(prev AS DOUBLE) / 24.0)"""
+
+RETURN_RATE_SQL = "WITH " + basic.SILVER_BASIC_CTE + """,
+sp AS (SELECT transaction_id, min(producto_id) AS producto_id FROM silver
+       GROUP BY transaction_id HAVING count(DISTINCT producto_id) = 1),
+sold AS (SELECT producto_id, CAST(date_trunc('month', fecha) AS DATE) AS mes,
+                sum(cantidad) AS u, sum(monto) AS v FROM silver GROUP BY 1, 2),
+ret AS (SELECT sp.producto_id, CAST(date_trunc('month', r.fecha) AS DATE) AS mes,
+               sum(r.cantidad) AS u, sum(r.monto) AS v
+        FROM (SELECT DISTINCT ON (devolucion_id) * FROM devoluciones) r
+        JOIN sp ON r.transaction_id = sp.transaction_id GROUP BY 1, 2),
+j AS (SELECT coalesce(s.producto_id, r.producto_id) AS producto_id, coalesce(s.mes, r.mes) AS mes,
+             CAST(coalesce(s.u, 0) AS BIGINT) AS uv, CAST(coalesce(s.v, 0) AS DOUBLE) AS vv,
+             CAST(coalesce(r.u, 0) AS BIGINT) AS ud, CAST(coalesce(r.v, 0) AS DOUBLE) AS vd
+      FROM sold s FULL OUTER JOIN ret r
+        ON s.producto_id IS NOT DISTINCT FROM r.producto_id AND s.mes IS NOT DISTINCT FROM r.mes)
+SELECT producto_id, mes, uv AS unidades_vendidas, vv AS ventas, ud AS unidades_devueltas,
+       vd AS monto_devuelto, CASE WHEN uv <> 0 THEN ud / uv END AS tasa_unidades,
+       CASE WHEN vv <> 0 THEN vd / vv END AS tasa_monto
+FROM j"""

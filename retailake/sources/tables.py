@@ -39,16 +39,3 @@ def read_path(spark: SparkSession, path: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-class Raw:
-    """Lazy accessor for the raw tables under one root: ``Raw(spark, root).ventas_raw``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in RAW_TABLES:
-            raise AttributeError(name)
-        return read_raw(self.spark, self.root, name)

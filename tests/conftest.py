@@ -12,7 +12,8 @@ def spark():
     session = build_session(
         app_name="retailake-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false",
-              "spark.checkpoint.dir": scratch, "spark.driver.memory": "4g"})
+              "spark.checkpoint.dir": scratch, "spark.driver.memory": "4g",
+              "spark.sql.warehouse.dir": scratch + "/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(scratch)
     yield session

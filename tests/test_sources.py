@@ -76,3 +76,49 @@ def test_filter_and_deduplicate(spark):
     assert [r["s"] for r in quality.filter_equals(df, k="k1", v=2).collect()] == ["b"]
     got = sorted((r["k"], r["s"]) for r in quality.deduplicate(df, ["k"], ["v"]).collect())
     assert got == [("k1", "b"), ("k2", "d")]
+
+
+def test_catalog_and_path_tables(spark, scratch):
+    from retailake.sources import sinks, tables
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    sinks.overwrite_path(df, scratch + "/p", by=["k"])
+    assert sorted(tables.read_path(spark, scratch + "/p").select("k", "v").collect()) == [("a", 1), ("b", 2)]
+    name = "prueba_tabla_" + os.path.basename(scratch).replace("-", "_")
+    sinks.overwrite_table(df, name, by=["k"])
+    sinks.overwrite_table(df.where("v = 1"), name, by=["k"])
+    assert tables.read_table(spark, name).count() == 1
+
+
+def test_counts_and_validation(spark):
+    from decimal import Decimal
+    from retailake.operators import gold
+    df = spark.createDataFrame([("a", 1, Decimal("5")), ("a", 1001, Decimal("5")), (None, 2, Decimal("10000000.01"))],
+                               "producto_id string, cantidad int, monto_total decimal(12,2)")
+    assert gold.row_count(df).first()[0] == 3
+    assert gold.distinct_values(df, "producto_id").first()[0] == 2
+    full = df.withColumns({"transaction_id": F.lit("t"), "fecha_hora": F.current_timestamp()})
+    assert [r["cantidad"] for r in quality.validate_sales(full).collect()] == [1]
+
+
+def test_read_landed_files_and_pos_folder(spark, scratch):
+    root = scratch.replace("file:", "")
+    os.makedirs(os.path.join(root, "media"), exist_ok=True)
+    with open(os.path.join(root, "media", "f.txt"), "wb") as fh:
+        fh.write(b"hola")
+    files = media.read_files(spark, os.path.join(root, "media"))
+    assert [(r["length"], r["content"]) for r in files.collect()] == [(4, bytearray(b"hola"))]
+    f1 = "landing/pos/2024/03/01/10/T0001_20240301_1000.csv"
+    _write_csv(os.path.join(root, "pos", f1), pos.LAYOUTS["formato1"],
+               [["T0001", "2024-03-01 10:00:00", "P1", "2", "100.00"]])
+    landed = pos.land_pos_files(spark, os.path.join(root, "pos"), datetime(2025, 1, 1))
+    assert landed.columns == list(pos.LANDED_COLUMNS)
+    assert landed.first()["archivo"] == f1
+
+
+def test_cleaning_counts(spark, sample_dir):
+    from retailake.plans import basic
+    from retailake.session import run_folder
+    path = run_folder(spark, "silver")
+    basic.silver_basic(spark, sample_dir, path=path)
+    row = basic.cleaning_counts(spark, sample_dir, path).first()
+    assert row["filas_antes"] >= row["filas_despues"] > 0
