@@ -57,15 +57,21 @@ def trailing_activity(events: DataFrame, size: str = "5 minutes", slide: str = "
                       delay: str | None = None) -> DataFrame:
     """Events and distinct users per sliding window and event type.
 
-    Each event lies in size/slide windows.  Redelivered events count once
-    (events are counted as a set of ids); events without id count each.
+    Redelivered events count once: events are deduplicated on their id
+    before windowing, so each id is kept once in state (spread across tasks
+    by id) rather than once per overlapping window.  Events without an id
+    count each.  With ``delay`` the dedupe and the windows are bounded by a
+    watermark; without it nothing is dropped as late.
     """
     rows = events.where(~F.col("corrupto") & F.col("event_time").isNotNull())
     if delay:
         rows = rows.withWatermark("event_time", delay)
-    agg = (rows.groupBy(F.window("event_time", size, slide), "event_type")
-           .agg((F.size(F.collect_set("event_id")) + F.count_if(F.col("event_id").isNull()))
-                .cast("long").alias("eventos"),
+    with_id = rows.where(F.col("event_id").isNotNull())
+    unique = (with_id.dropDuplicatesWithinWatermark(["event_id"]) if delay
+              else with_id.dropDuplicates(["event_id"]))
+    unique = unique.unionByName(rows.where(F.col("event_id").isNull()))
+    agg = (unique.groupBy(F.window("event_time", size, slide), "event_type")
+           .agg(F.count(F.lit(1)).alias("eventos"),
                 F.size(F.collect_set("user_id")).cast("long").alias("usuarios")))
     return _flat_window(agg).select("window_start", "window_end", "event_type", "eventos",
                                     "usuarios")
