@@ -43,8 +43,7 @@ def pack_metadata(**fields: Column) -> Column:
 
 
 def _code(col: str) -> Column:
-    c = clean_code(col)
-    return F.when(c != "", c)
+    return clean_code(col)
 
 
 def pos_line_counts(landed: DataFrame) -> DataFrame:

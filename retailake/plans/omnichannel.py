@@ -199,9 +199,9 @@ pos_parsed AS (
                    AND regexp_full_match(fecha_venta, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
               THEN try_strptime(fecha_venta || ' -03:00', '%d/%m/%Y %H:%M %z') END AS fecha_hora,
          'POS' AS canal,
-         nullif(upper(trim(tienda_id)), '') AS tienda_id,
+         upper(trim(tienda_id)) AS tienda_id,
          CAST(NULL AS VARCHAR) AS cliente_id,
-         nullif(upper(trim(cod_producto)), '') AS producto_id,
+         upper(trim(cod_producto)) AS producto_id,
          CASE WHEN regexp_full_match(trim(cantidad), '-?[0-9]+')
               THEN TRY_CAST(trim(cantidad) AS INTEGER) END AS cantidad,
          CASE WHEN regexp_full_match(trim(precio), '[0-9]+([.][0-9]{1,2})?')
