@@ -93,3 +93,16 @@ def test_recommend_by_profile_matches_brute_force(spark):
            for r in baskets.recommend_by_profile(silver, 2).collect()}
     assert got == {("C1", 1): "P2", ("C1", 2): "P3", ("C2", 1): "P1", ("C2", 2): "P4",
                    ("C3", 1): "P1", ("C3", 2): "P2"}
+
+
+def test_recommend_by_browsing_scores_by_best_confidence(spark):
+    views = spark.createDataFrame([("u1", "A"), ("u1", "B"), ("u1", "A"), ("u2", "C")],
+                                  "user_id string, product_id string")
+    lookup = spark.createDataFrame([("A", 1, "B", 0.9, 2.0), ("A", 2, "C", 0.6, 2.0),
+                                    ("B", 1, "C", 0.8, 2.0), ("B", 2, "D", 0.6, 2.0),
+                                    ("C", 1, "E", 0.7, 2.0)],
+                                   "producto_id string, posicion int, recomendado string, "
+                                   "confianza double, lift double")
+    got = {(r["user_id"], r["posicion"]): (r["producto_id"], r["puntaje"])
+           for r in baskets.recommend_by_browsing(views, lookup, 5).collect()}
+    assert got == {("u1", 1): ("C", 0.8), ("u1", 2): ("D", 0.6), ("u2", 1): ("E", 0.7)}

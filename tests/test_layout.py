@@ -96,3 +96,19 @@ def test_column_stats_render_text(spark):
                    "m": ("1.50", "10.00", 0, 2),
                    "t": ("2024-01-01T06:00:00.000000Z", "2024-01-01T06:00:00.000000Z", 0, 1),
                    "n": (None, None, 2, 0)}
+
+
+def test_reports_keep_going_past_unreadable_tables(spark, scratch):
+    from retailake.plans import layout as jobs
+    _table(spark, scratch + "/ok")
+    report = {r["tabla"]: r for r in jobs.storage_report_of(
+        spark, {"buena": scratch + "/ok", "perdida": scratch + "/no_existe"}).collect()}
+    assert report["buena"]["archivos"] > 0 and report["buena"]["error"] is None
+    assert report["buena"]["kb"] > 0
+    assert report["perdida"]["archivos"] is None and report["perdida"]["error"]
+    done = {r["tabla"]: r for r in jobs.maintain_tables(
+        spark, {"buena": scratch + "/ok", "perdida": scratch + "/no_existe"},
+        plan=(("buena", "producto_id"), ("perdida", None)), folder=scratch + "/mant").collect()}
+    assert done["buena"]["filas_antes"] == done["buena"]["filas_despues"] == 3000
+    assert done["buena"]["accion"] == "cluster" and done["buena"]["error"] is None
+    assert done["perdida"]["accion"] == "compactar" and done["perdida"]["error"]
