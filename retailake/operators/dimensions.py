@@ -58,10 +58,34 @@ def member_dimension(members: DataFrame) -> DataFrame:
     return latest.withColumn("segmento", F.lower(F.trim(F.col("segmento"))))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a dimension only after checking it is small enough.
-
-    Counting a reduced dimension is cheap; above ``max_rows`` the dimension
-    joins by a normal shuffle join instead.
+#: Largest dimension broadcast to every executor.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """In-memory size estimate of a (small) frame, from one aggregate:
+    actual byte lengths of text and binary columns, fixed widths of the
+    rest, plus a per-row overhead."""
+    from pyspark.sql import types as T
+
+    widths = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8, T.FloatType: 4,
+              T.DoubleType: 8, T.DecimalType: 16, T.DateType: 4, T.TimestampType: 8,
+              T.TimestampNTZType: 8, T.BooleanType: 1}
+    sizes, fixed = [], 16
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.sum(F.octet_length(F.col(field.name))), F.lit(0)))
+        else:
+            fixed += widths.get(type(field.dataType), 64)
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"_s{i}") for i, s in enumerate(sizes)]).first()
+    return int(row["n"] * fixed + sum(row[f"_s{i}"] for i in range(len(sizes))))
+
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a dimension only after checking its size.
+
+    The estimate is one aggregate over the reduced dimension; above
+    ``max_bytes`` the dimension joins by a normal shuffle join instead (and
+    adaptive execution may still pick a broadcast at run time).
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim

@@ -172,3 +172,16 @@ def test_threshold_alerts(spark):
     got = sorted((r["sensor"], r["v"], r["alerta"]) for r in
                  threshold_alerts(readings, limits, ["sensor"], "v").collect())
     assert got == [("s1", 5, "bajo_minimo"), ("s1", 50, "sobre_maximo"), ("s2", 7, "sobre_maximo")]
+
+
+def test_broadcast_only_under_the_byte_budget(spark):
+    from retailake.operators.dimensions import bounded_broadcast, estimated_bytes
+    dim = spark.createDataFrame([("P1", "x" * 300, 5), ("P2", None, 7)], "id string, nombre string, n int")
+    size = estimated_bytes(dim)
+    assert size == 2 * (16 + 4) + 4 + 300
+
+    def plan(d):
+        return spark.range(3).selectExpr("concat('P', id) AS id").join(d, "id")._jdf \
+            .queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan(bounded_broadcast(dim, max_bytes=size))
+    assert "strategy=broadcast" not in plan(bounded_broadcast(dim, max_bytes=size - 1))
