@@ -172,3 +172,23 @@ def customer_profile(members: DataFrame, rfm_df: DataFrame, segments: DataFrame)
                   "cliente_id", "left")
             .select("cliente_id", "segmento", "region", "recency", "frequency", "monetary",
                     "segmento_rfm", "valor_lifetime"))
+
+
+def cohort_retention(silver: DataFrame) -> DataFrame:
+    """Monthly cohorts: customers grouped by the month of their first
+    completed sale; for each later month, how many of them bought again.
+
+    Two aggregates (distinct customer-months, then cohort sizes) and a join
+    on the customer; never a customer x month grid.
+    """
+    active = (silver.where((F.col("estado") == COMPLETED) & F.col("cliente_id").isNotNull()
+                           & F.col("fecha").isNotNull())
+              .select("cliente_id", F.trunc("fecha", "month").alias("mes")).distinct())
+    first = active.groupBy("cliente_id").agg(F.min("mes").alias("cohorte"))
+    sizes = first.groupBy("cohorte").agg(F.count(F.lit(1)).alias("tamano_cohorte"))
+    offsets = (active.join(first, "cliente_id")
+               .withColumn("meses", F.months_between("mes", "cohorte").cast("int"))
+               .groupBy("cohorte", "meses").agg(F.count(F.lit(1)).alias("clientes")))
+    return (offsets.join(sizes, "cohorte")
+            .select("cohorte", "meses", "clientes", "tamano_cohorte",
+                    (F.col("clientes") / F.col("tamano_cohorte")).alias("retencion")))

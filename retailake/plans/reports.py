@@ -110,6 +110,11 @@ def churn_probability(spark: SparkSession, root: str, as_of: date = AS_OF,
     return customers.churn_probability(written_silver(spark, root), as_of, horizon)
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-purchase month's customers buying N months later."""
+    return customers.cohort_retention(consolidated_silver(spark, root))
+
+
 def customer_profile(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
     r = _rfm_table(spark, root, as_of)
     seg = customers.segment_customers(r)
@@ -447,3 +452,14 @@ SELECT producto_id, mes, uv AS unidades_vendidas, vv AS ventas, ud AS unidades_d
        vd AS monto_devuelto, CASE WHEN uv <> 0 THEN ud / uv END AS tasa_unidades,
        CASE WHEN vv <> 0 THEN vd / vv END AS tasa_monto
 FROM j"""
+
+COHORT_RETENTION_SQL = _S + """,
+active AS (SELECT DISTINCT cliente_id, CAST(date_trunc('month', fecha) AS DATE) AS mes FROM silver
+           WHERE estado = 'completado' AND cliente_id IS NOT NULL AND fecha IS NOT NULL),
+first AS (SELECT cliente_id, min(mes) AS cohorte FROM active GROUP BY cliente_id),
+sizes AS (SELECT cohorte, count(*) AS tamano_cohorte FROM first GROUP BY cohorte),
+offs AS (SELECT f.cohorte, CAST(date_diff('month', f.cohorte, a.mes) AS INTEGER) AS meses,
+                count(*) AS clientes
+         FROM active a JOIN first f USING (cliente_id) GROUP BY 1, 2)
+SELECT o.cohorte, o.meses, o.clientes, s.tamano_cohorte, o.clientes / s.tamano_cohorte AS retencion
+FROM offs o JOIN sizes s USING (cohorte)"""

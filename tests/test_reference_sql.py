@@ -17,7 +17,7 @@ CASES = [
     (omnichannel, "sales_quarantine"), (omnichannel, "duplicate_report"),
     (omnichannel, "ingestion_log"), (omnichannel, "run_expectations"),
     (omnichannel, "enforce_pos_schema"), (omnichannel, "catalog_media_files"),
-    (omnichannel, "quarantine_trend"), (reports, "return_rate"),
+    (omnichannel, "quarantine_trend"), (reports, "return_rate"), (reports, "cohort_retention"),
     (reports, "daily_top_products"), (reports, "regional_channel_sales"), (reports, "yoy_growth"),
     (reports, "daily_kpis"), (reports, "monthly_rollup"), (reports, "store_region_performance"),
     (reports, "monthly_trends"), (reports, "category_pnl"), (reports, "enrich_inner_sales"),
