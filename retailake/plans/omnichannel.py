@@ -76,7 +76,7 @@ def ingestion_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enforce_pos_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Layout-2 POS text held to its typed contract."""
+    """Layout-2 POS text held to its typed schema."""
     return pos.enforce_layout2(read_raw(spark, root, "pos_formato2"))
 
 

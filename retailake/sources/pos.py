@@ -119,7 +119,7 @@ def ingestion_log(landed: DataFrame) -> DataFrame:
 
 
 def enforce_layout2(df: DataFrame) -> DataFrame:
-    """Hold layout-2 text to its typed contract.
+    """Hold layout-2 text to its typed schema.
 
     Codes are trimmed and upper-cased; the time is read as local UTC-3;
     quantity and amount are parsed strictly.  A NULL field stays NULL and is
@@ -139,7 +139,7 @@ def enforce_layout2(df: DataFrame) -> DataFrame:
 
 def enforce_schema(df: DataFrame, casts: dict, required=(), keep=(),
                    flag: str = "valido") -> DataFrame:
-    """Hold text fields to a typed contract.
+    """Hold text fields to a typed schema.
 
     ``casts`` maps each column to the typed expression that parses it (NULL
     when it cannot).  A missing required column fails the job; a NULL field
