@@ -52,29 +52,52 @@ def lifetime_value(silver: DataFrame, as_of: date) -> DataFrame:
     return rfm_with_lifetime(silver, as_of).select("cliente_id", "valor_lifetime")
 
 
-def exact_percentiles(df: DataFrame, col: str, fractions=QUINTILES) -> list[float]:
-    """Percentiles by linear interpolation between order statistics.
+def exact_percentiles_by_column(df: DataFrame, cols, fractions=QUINTILES) -> dict[str, list]:
+    """Percentiles of several columns by linear interpolation between order
+    statistics, from one distributed sort.
 
-    The column is sorted with a distributed range sort; only the rows at the
-    needed positions are collected (two per fraction at most).
+    The columns are stacked into (column, value) rows and sorted once; only
+    the rows at the needed positions (at most two per fraction and column)
+    reach the driver.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = global_row_number(values, [F.asc("v")], "_pos")
-    n = values.count()
-    if n == 0:
-        return [None] * len(fractions)
+    long = (df.select(F.explode(F.array(*[
+                F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
+                for i, c in enumerate(cols)])).alias("x"))
+            .select("x.m", "x.v").where(F.col("v").isNotNull()))
+    ranked = global_row_number(long, [F.asc("m"), F.asc("v")], "_pos")
+    counts = {r["m"]: r["n"] for r in ranked.groupBy("m").agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts, acc = {}, 0
+    for i in range(len(cols)):
+        starts[i] = acc
+        acc += counts.get(i, 0)
     wanted = set()
-    for p in fractions:
-        h = p * (n - 1)
-        wanted.update({int(h) + 1, min(int(h) + 2, n)})
-    picked = {r["_pos"]: r["v"] for r in ranked.where(F.col("_pos").isin(sorted(wanted))).collect()}
-    cuts = []
-    for p in fractions:
-        h = p * (n - 1)
-        lo = int(h)
-        a, b = picked[lo + 1], picked[min(lo + 2, n)]
-        cuts.append(a + (h - lo) * (b - a))
-    return cuts
+    for i in range(len(cols)):
+        n = counts.get(i, 0)
+        for p in fractions:
+            if n:
+                h = int(p * (n - 1))
+                wanted.update({starts[i] + h + 1, starts[i] + min(h + 2, n)})
+    picked = ({r["_pos"]: r["v"] for r in ranked.where(F.col("_pos").isin(sorted(wanted))).collect()}
+              if wanted else {})
+    out = {}
+    for i, c in enumerate(cols):
+        n = counts.get(i, 0)
+        cuts = []
+        for p in fractions:
+            if not n:
+                cuts.append(None)
+                continue
+            h = p * (n - 1)
+            lo = int(h)
+            a, b = picked[starts[i] + lo + 1], picked[starts[i] + min(lo + 2, n)]
+            cuts.append(a + (h - lo) * (b - a))
+        out[c] = cuts
+    return out
+
+
+def exact_percentiles(df: DataFrame, col: str, fractions=QUINTILES) -> list[float]:
+    """Percentiles of one column (see :func:`exact_percentiles_by_column`)."""
+    return exact_percentiles_by_column(df, [col], fractions)[col]
 
 
 def _below(col: str, cuts: list[float]):
@@ -91,7 +114,7 @@ def segment_customers(rfm_df: DataFrame) -> DataFrame:
     recomputes Silver each time.
     """
     base = rfm_df.withColumn("monetary", F.coalesce("monetary", F.lit(0.0)))
-    cuts = {c: exact_percentiles(base, c) for c in ("recency", "frequency", "monetary")}
+    cuts = exact_percentiles_by_column(base, ["recency", "frequency", "monetary"])
     scored = base.select(
         "cliente_id",
         (F.lit(5) - _below("recency", cuts["recency"])).cast("int").alias("r"),

@@ -4,8 +4,11 @@
 task.  Instead the rows are range-partitioned and sorted (the same plan as
 ``orderBy``), each partition numbers its own rows, and a tiny table of
 per-partition row counts (one row per partition) turns local numbers into
-global ones.  The sort is a total order, so the result is deterministic and a
-retried task reproduces the same numbers.
+global ones.  The numbered rows are written once and both the counts and
+the final numbers are read from those files, so they always describe the
+same partitioning (a second evaluation of a range partitioning could sample
+different boundaries).  The sort is a total order, so a retried task
+reproduces the same numbers.
 """
 
 from __future__ import annotations
@@ -20,11 +23,21 @@ _ROW = "__row"
 _OFFSET = "__offset"
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order."""
-    tagged = (df.orderBy(*order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_ROW, F.monotonically_increasing_id()))
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
+                      path: str | None = None) -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, which must be a total order.
+
+    The numbered rows are written under ``path`` (a fresh folder in the
+    session's work folder by default).
+    """
+    from retailake.session import run_folder
+    from retailake.sources.sinks import materialize
+
+    spark = df.sparkSession
+    numbered = (df.orderBy(*order)
+                .withColumn(_PART, F.spark_partition_id())
+                .withColumn(_ROW, F.monotonically_increasing_id()))
+    tagged = materialize(spark, numbered, path or run_folder(spark, "posiciones"))
     # monotonically_increasing_id puts the partition index in the upper 31
     # bits and the position within the partition in the lower 33.
     local = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)

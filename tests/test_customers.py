@@ -85,3 +85,15 @@ def test_customer_profile_fails_on_conflicting_latest_rows(spark):
     segs = spark.createDataFrame([], "cliente_id string, segmento_rfm string, valor_lifetime double")
     with pytest.raises(ValueError):
         customers.customer_profile(members, empty, segs)
+
+
+def test_percentiles_of_several_columns_in_one_sort(spark):
+    rng = np.random.default_rng(11)
+    a = rng.normal(size=501)
+    b = rng.integers(0, 4, 501).astype(float)
+    df = spark.createDataFrame([(float(x), float(y), None) for x, y in zip(a, b)],
+                               "a double, b double, c double").repartition(5)
+    got = customers.exact_percentiles_by_column(df, ["a", "b", "c"])
+    assert got["a"] == pytest.approx(list(np.percentile(a, [20, 40, 60, 80])))
+    assert got["b"] == pytest.approx(list(np.percentile(b, [20, 40, 60, 80])))
+    assert got["c"] == [None] * 4
