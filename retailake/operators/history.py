@@ -36,23 +36,35 @@ def check_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "source")
         raise ValueError(f"{what} has different rows for the same key {list(keys)}")
 
 
-def upsert(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
+def _source_keys(source: DataFrame, on) -> tuple[DataFrame, list[str]]:
+    """Key names as a list; a mapping {target key: source key} renames the
+    source's keys to the target's names first."""
+    if isinstance(on, Mapping):
+        renamed = source.withColumnsRenamed({src: tgt for tgt, src in on.items()})
+        return renamed, list(on)
+    return source, list(on)
+
+
+def upsert(target: DataFrame, source: DataFrame, on) -> DataFrame:
     """Matched keys take the source row entirely (NULLs included), new keys
     are inserted, target keys absent from the source stay.
 
-    Written as ``target - matched keys + source``: the (small) source keys
-    are broadcast after a size check, so the large target is filtered in
-    place and never shuffled.  Repeated source keys raise.
+    ``on`` lists the key columns, or maps target key names to the source's
+    own names.  Written as ``target - matched keys + source``: the (small)
+    source keys are broadcast after a size check, so the large target is
+    filtered in place and never shuffled.  Repeated source keys raise.
     """
+    source, on = _source_keys(source, on)
     check_unique_keys(source, on)
     keys = source.select(*on).distinct()
     kept = target.join(bounded_broadcast(keys), list(on), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
-def change_rows(target: DataFrame, source: DataFrame, on: Sequence[str], version: int,
+def change_rows(target: DataFrame, source: DataFrame, on, version: int,
                 at: datetime) -> DataFrame:
     """Change-table rows for an upsert: 'U' for matched keys, 'I' for new ones."""
+    source, on = _source_keys(source, on)
     keys = source.select(*on).distinct()
     matched = (target.join(bounded_broadcast(keys), list(on), "left_semi")
                .select(*on).distinct().withColumn("_m", F.lit(True)))

@@ -74,3 +74,12 @@ def test_retention_tiers(spark):
                                 (as_of - timedelta(days=365),)], "fecha date")
     tiers = [r["nivel"] for r in history.apply_retention(df, as_of).collect()]
     assert tiers == ["caliente", "caliente", "frio", "frio", "vencido"]
+
+
+def test_upsert_with_differently_named_keys(spark):
+    target = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, n int")
+    source = spark.createDataFrame([("k2", 20), ("k3", 30)], "clave string, n int")
+    merged = history.upsert(target, source, {"k": "clave"})
+    assert sorted(merged.collect()) == [("k1", 1), ("k2", 20), ("k3", 30)]
+    ops = {r["k"]: r["op"] for r in history.change_rows(target, source, {"k": "clave"}, 2, T0).collect()}
+    assert ops == {"k2": "U", "k3": "I"}
