@@ -87,6 +87,7 @@ def test_web_latest_version_wins(spark):
 
 
 def test_app_events_parse_and_dedupe(spark):
+    # A made-up purchase event, delivered twice.
     ok = '{"event_id":"e1","timestamp":"2024-03-01T10:00:00-03:00","event_type":"purchase","product_id":"P1","quantity":2,"price":"1500","user_id":"C1","session_id":"s","ciudad":"X"}'
     raw = spark.createDataFrame([
         (1, datetime(2024, 3, 1, 13), ok),
