@@ -139,6 +139,28 @@ def app_sales(events: DataFrame) -> DataFrame:
                       ciudad=F.col("ciudad")).alias("metadata"))
 
 
+def natural_keys(pos_landed: DataFrame, web_orders: DataFrame, app_events: DataFrame) -> DataFrame:
+    """(canal, k0, k1, k2): the natural key of every received row.
+
+    POS: file, line content and occurrence number within its read; WEB:
+    order and product of every pulled row; APP: event id of purchase events
+    with a JSON payload (rows without id left out).
+    """
+    counted = pos_line_counts(pos_landed)
+    pos_keys = (counted.select("archivo", F.to_json(F.struct(*pos_source.SHARED_FIELDS)).alias("k1"),
+                               F.explode(F.sequence(F.lit(1), F.col("copias"))).alias("k2"))
+                .select(F.lit("POS").alias("canal"), F.col("archivo").alias("k0"), "k1",
+                        F.col("k2").cast("string").alias("k2")))
+    web_keys = web_orders.select(
+        F.lit("WEB").alias("canal"), F.col("order_id").alias("k0"),
+        F.col("product_id").alias("k1"), F.lit(None).cast("string").alias("k2"))
+    app_keys = app_events.where(~F.col("corrupto") & (F.col("event_type") == "purchase")
+                                & F.col("event_id").isNotNull()).select(
+        F.lit("APP").alias("canal"), F.col("event_id").alias("k0"),
+        F.lit(None).cast("string").alias("k1"), F.lit(None).cast("string").alias("k2"))
+    return pos_keys.unionByName(web_keys).unionByName(app_keys)
+
+
 def unify_channels(pos_landed: DataFrame, web_orders: DataFrame,
                    app_events: DataFrame) -> DataFrame:
     """Stack POS, web and app sales in the shared shape."""

@@ -101,6 +101,16 @@ def duplicate_counts(keys: DataFrame, group: str = "canal") -> DataFrame:
             .withColumn("porcentaje", F.try_divide(F.col("duplicados") * 100.0, F.col("filas"))))
 
 
+def duplicate_report(spark, keys: DataFrame, groups=("POS", "WEB", "APP")) -> DataFrame:
+    """:func:`duplicate_counts` with a row for every channel, even one that
+    received nothing (0 rows, percentage NULL)."""
+    report = duplicate_counts(keys)
+    all_groups = spark.createDataFrame([(g,) for g in groups], "canal string")
+    return (all_groups.join(report, "canal", "left")
+            .select("canal", F.coalesce("filas", F.lit(0)).alias("filas"),
+                    F.coalesce("duplicados", F.lit(0)).alias("duplicados"), "porcentaje"))
+
+
 # -- Expectations -------------------------------------------------------------
 
 def expect_not_null(col: str) -> Column:

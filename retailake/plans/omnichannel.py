@@ -113,26 +113,9 @@ def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Per channel: rows received, duplicate rows by natural key, percentage."""
-    landed = landed_pos(spark, root)
-    # POS key: file, line content and occurrence number within its read.
-    counted = channels.pos_line_counts(landed)
-    pos_keys = (counted.select("archivo", F.to_json(F.struct(*pos.SHARED_FIELDS)).alias("k1"),
-                               F.explode(F.sequence(F.lit(1), F.col("copias"))).alias("k2"))
-                .select(F.lit("POS").alias("canal"), F.col("archivo").alias("k0"), "k1",
-                        F.col("k2").cast("string").alias("k2")))
-    web_keys = read_raw(spark, root, "pedidos_web").select(
-        F.lit("WEB").alias("canal"), F.col("order_id").alias("k0"),
-        F.col("product_id").alias("k1"), F.lit(None).cast("string").alias("k2"))
-    ev = parsed_events(spark, root)
-    app_keys = ev.where(~F.col("corrupto") & (F.col("event_type") == "purchase")
-                        & F.col("event_id").isNotNull()).select(
-        F.lit("APP").alias("canal"), F.col("event_id").alias("k0"),
-        F.lit(None).cast("string").alias("k1"), F.lit(None).cast("string").alias("k2"))
-    report = quality.duplicate_counts(pos_keys.unionByName(web_keys).unionByName(app_keys))
-    channels_df = spark.createDataFrame([("POS",), ("WEB",), ("APP",)], "canal string")
-    return (channels_df.join(report, "canal", "left")
-            .select("canal", F.coalesce("filas", F.lit(0)).alias("filas"),
-                    F.coalesce("duplicados", F.lit(0)).alias("duplicados"), "porcentaje"))
+    keys = channels.natural_keys(landed_pos(spark, root), read_raw(spark, root, "pedidos_web"),
+                                 parsed_events(spark, root))
+    return quality.duplicate_report(spark, keys)
 
 
 def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +139,12 @@ def omnichannel_silver(spark: SparkSession, root: str, folder: str | None = None
     """
     folder = folder or run_folder(spark, "omnichannel")
     staged = f"{folder}/_checked"
-    checked = quality.check(unified_sales(spark, root), quality.sales_rules())
+    landed, orders, events = (landed_pos(spark, root), read_raw(spark, root, "pedidos_web"),
+                              parsed_events(spark, root))
+    # Duplicates found by natural key, logged per channel for the run.
+    sinks.overwrite_path(quality.duplicate_report(spark, channels.natural_keys(landed, orders, events)),
+                         f"{folder}/log_duplicados")
+    checked = quality.check(channels.unify_channels(landed, orders, events), quality.sales_rules())
     checked.write.mode("overwrite").parquet(staged)
     checked = spark.read.parquet(staged)
     valid = checked.where(F.size("motivos") == 0).drop("motivos")
