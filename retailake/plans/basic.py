@@ -69,6 +69,7 @@ def silver_basic(spark: SparkSession, root: str, at: datetime = DEFAULT_AT,
     """
     path = path or run_folder(spark, "silver_ventas")
     write_silver(basic_silver(spark, root, at), path)
+    sinks.overwrite_path(cleaning_counts(spark, root, path), path + "_conteos")
     return read_silver(spark, path)
 
 

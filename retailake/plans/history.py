@@ -146,16 +146,26 @@ def forget_customers(spark: SparkSession, root: str, clientes=FORGOTTEN,
 def apply_retention(spark: SparkSession, root: str, as_of: date = RETENTION_AS_OF,
                     cold_days: int = 90, keep_days: int = 365,
                     folder: str | None = None) -> DataFrame:
-    """Tier Silver rows into hot, cold and expired; write the hot and cold
-    tiers to their own folders; expired rows are not kept."""
+    """Tier Silver rows into hot, cold and expired.
+
+    Silver (written by day in this run) is tagged once; the hot and cold
+    tiers go to their own folders, and the expired day partitions of Silver
+    are emptied, so expired rows are kept nowhere.
+    """
     folder = folder or run_folder(spark, "retencion")
-    tiered = history.apply_retention(consolidated_silver(spark, root), as_of, cold_days, keep_days)
+    silver_path = f"{folder}/silver"
+    sinks.overwrite_path(consolidated_silver(spark, root), silver_path, by=["fecha"])
+    silver = spark.read.parquet(silver_path)
+    tiered = history.apply_retention(silver, as_of, cold_days, keep_days)
     staged = f"{folder}/_tiered"
     tiered.write.partitionBy("nivel").parquet(staged)
-    back = spark.read.parquet(staged)
+    back = spark.read.schema(tiered.schema).parquet(staged)
     for tier, name in (("caliente", "hot"), ("frio", "cold")):
         sinks.overwrite_partitions(back.where(F.col("nivel") == tier).drop("nivel"),
                                    f"{folder}/{name}", ["fecha"])
+    expired = F.datediff(F.lit(as_of), F.col("fecha")) >= keep_days
+    silver.where(F.lit(False)).write.partitionBy("fecha").parquet(f"{folder}/_expired")
+    sinks.replace_partitions(spark, f"{folder}/_expired", silver_path, ["fecha"], expired)
     return back.select("transaction_id", "fecha", "canal", "nivel")
 
 

@@ -106,9 +106,13 @@ def unify_channels(spark: SparkSession, root: str) -> DataFrame:
     return unified_sales(spark, root)
 
 
-def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def sales_quarantine(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Rejected unified sales with every rule they fail, written to the
+    quarantine table and read back."""
+    path = path or run_folder(spark, "cuarentena")
     _, rejected = consolidate.split_valid(unified_sales(spark, root))
-    return rejected
+    sinks.overwrite_path(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -125,9 +129,15 @@ def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
     return quality.rejection_trend(checked, business_day(F.col("fecha_hora")))
 
 
-def run_expectations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_expectations(unified_sales(spark, root),
-                                    quality.default_sales_expectations())
+def run_expectations(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the expectation suite in one scan; write the results and an
+    alert row for every check that failed at least once."""
+    folder = folder or run_folder(spark, "expectativas")
+    results = quality.run_expectations(unified_sales(spark, root),
+                                       quality.default_sales_expectations())
+    back = sinks.materialize(spark, results, f"{folder}/resultados")
+    sinks.overwrite_path(quality.alerts(back), f"{folder}/alertas")
+    return back
 
 
 def omnichannel_silver(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
