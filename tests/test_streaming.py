@@ -95,3 +95,17 @@ def test_running_totals_survive_restart(spark, scratch):
     got = {(r["fecha"], r["canal"]): (r["ventas_totales"], r["num_transacciones"])
            for r in io.read_latest(spark, out, ["fecha", "canal"]).collect()}
     assert got == {(date(2024, 3, 1), "POS"): (60.0, 6), (date(2024, 3, 1), "WEB"): (10.0, 1)}
+
+
+def test_progress_log_keeps_every_trigger(spark, scratch):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    src = scratch + "/src"
+    for lote in range(4):
+        df.where(F.col("lote") == lote).drop("lote").coalesce(1).write.mode("append").parquet(src)
+    schema = spark.read.parquet(src).schema
+    progress = io.run_logged(spark, lambda: io.append_files(
+        dashboard.realtime_sales(io.file_stream(spark, src, schema, files_per_trigger=1)),
+        scratch + "/out", scratch + "/ck"))
+    rows = io.dropped_late_rows(progress)
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+    assert sum(r[1] for r in rows) == 7 and sum(r[2] for r in rows) == 1
