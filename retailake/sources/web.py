@@ -9,7 +9,6 @@ simply repeated whole.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +47,7 @@ def read_cursor(spark: SparkSession, path: str) -> datetime | None:
 
 def save_cursor(spark: SparkSession, path: str, upto: datetime) -> None:
     """Record a committed pull.  Appends, so the cursor history is kept."""
-    spark.createDataFrame([(json.dumps({"upto": upto.isoformat()}),)], "v string") \
-        .select(F.from_json("v", "upto string").alias("c")).select("c.*") \
-        .write.mode("append").json(path)
+    spark.createDataFrame([(upto.isoformat(),)], "upto string").write.mode("append").json(path)
 
 
 def incremental_pull(spark: SparkSession, orders: DataFrame, bronze_path: str,
