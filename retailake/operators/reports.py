@@ -70,14 +70,19 @@ def regional_channel_sales(silver: DataFrame, day: date | None = None,
                     "ventas_tienda", "ventas_web", "ventas_app"))
 
 
-def yoy_growth(regional: DataFrame, lag_days: int = 365) -> DataFrame:
-    """Each day-region-category revenue against the same key ``lag_days`` earlier.
+def yoy_growth(regional: DataFrame, lag_days: int = 365, calendar_year: bool = False) -> DataFrame:
+    """Each day-region-category revenue against the same key ``lag_days``
+    earlier, or the same calendar date a year earlier with
+    ``calendar_year`` (29 February then has no match).
 
     A left self-join of the (small) daily aggregate with null-safe keys, so
     NULL regions or categories match each other.
     """
     cur = regional.select("fecha", "region", "categoria", "ventas_totales")
-    prev = regional.select(F.date_add("fecha", lag_days).alias("_f"),
+    leap_day = (F.month("fecha") == 2) & (F.dayofmonth("fecha") == 29)
+    shifted = (F.when(~leap_day, F.add_months("fecha", 12))
+               if calendar_year else F.date_add("fecha", lag_days))
+    prev = regional.select(shifted.alias("_f"),
                            F.col("region").alias("_r"), F.col("categoria").alias("_c"),
                            F.col("ventas_totales").alias("ventas_anterior"))
     joined = cur.join(prev, (cur.fecha == prev._f) & cur.region.eqNullSafe(prev._r)
