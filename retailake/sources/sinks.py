@@ -8,6 +8,7 @@ recomputing the whole upstream plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +97,14 @@ def replace_partitions(spark: SparkSession, staged_path: str, target_path: str,
     old_keys = {tuple(r) for r in old.select(*by).distinct().collect()}
     overwrite_partitions(staged, target_path, by, fmt)
     empty = staged.drop(*by).where(F.lit(False))
-    for key in sorted(old_keys - new_keys, key=str):
-        empty.write.format(fmt).mode("overwrite").save(
-            f"{target_path}/{_partition_dir(by, key)}")
+
+    def empty_partition(key) -> None:
+        empty.write.format(fmt).mode("overwrite").save(f"{target_path}/{_partition_dir(by, key)}")
+
+    # Each emptied partition is its own folder, so the small writes can run
+    # as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(empty_partition, sorted(old_keys - new_keys, key=str)))
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
