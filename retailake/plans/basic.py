@@ -83,14 +83,17 @@ def cleaning_counts(spark: SparkSession, root: str, silver_path: str) -> DataFra
 # -- Gold reports -----------------------------------------------------------
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per business day: rows, revenue, mean line amount and distinct stores of basic Silver."""
     return gold.daily_sales(basic_silver(spark, root))
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: units and revenue of basic Silver (every product)."""
     return gold.product_sales(basic_silver(spark, root))
 
 
 def store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: rows and revenue of basic Silver."""
     return gold.store_sales(basic_silver(spark, root))
 
 

@@ -35,12 +35,14 @@ WEB_KEYS = ["order_id", "product_id"]
 
 
 def product_as_of_version(spark: SparkSession, root: str, version: int = AS_OF_VERSION) -> DataFrame:
+    """Product table as it stood at a version of its change log."""
     state = history.as_of_version(read_raw(spark, root, "productos"), PRODUCT_KEYS, version)
     return state.select("producto_id", "version", "nombre", "categoria", "marca", "precio_lista",
                         "costo_unitario", "stock_minimo")
 
 
 def product_as_of_time(spark: SparkSession, root: str, ts: datetime = AS_OF_TIME) -> DataFrame:
+    """Product table as it stood at an instant."""
     state = history.as_of_timestamp(read_raw(spark, root, "productos"), PRODUCT_KEYS, ts)
     return state.select("producto_id", "version", "changed_at", "nombre", "categoria",
                         "precio_lista")
@@ -48,12 +50,14 @@ def product_as_of_time(spark: SparkSession, root: str, ts: datetime = AS_OF_TIME
 
 def prune_product_history(spark: SparkSession, root: str, now: datetime = PRUNE_NOW,
                           retain_hours: int = 168) -> DataFrame:
+    """Product change log with states older than the retention period forgotten."""
     pruned = history.prune_history(read_raw(spark, root, "productos"), PRODUCT_KEYS, now,
                                    retain_hours)
     return pruned.select("producto_id", "version", "changed_at", "op", "nombre", "precio_lista")
 
 
 def product_master(spark: SparkSession, root: str) -> DataFrame:
+    """Current product catalogue: latest change per product, deleted products left out."""
     return products(spark, root)
 
 

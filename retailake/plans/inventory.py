@@ -24,23 +24,28 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 def current_stock(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """Stock per store and product from the latest count up to a given day."""
     return inventory.current_stock(read_raw(spark, root, "inventario"), as_of)
 
 
 def days_of_stock(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """Days of cover per store and product from current stock and 28-day demand, with alert."""
     return inventory.days_of_stock(current_stock(spark, root, as_of),
                                    basic.basic_silver(spark, root), as_of)
 
 
 def stockout_projection(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """Day each store-product is expected to run out of stock."""
     return inventory.stockout_projection(days_of_stock(spark, root, as_of), as_of)
 
 
 def replenishment(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """Reorder point and suggested order quantity per store and product."""
     return inventory.replenishment(days_of_stock(spark, root, as_of))
 
 
 def inventory_discrepancies(spark: SparkSession, root: str) -> DataFrame:
+    """Counts whose stock differs from previous stock plus receipts minus units sold."""
     return inventory.inventory_discrepancies(read_raw(spark, root, "inventario"),
                                              basic.basic_silver(spark, root))
 

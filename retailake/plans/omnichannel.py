@@ -103,6 +103,7 @@ def catalog_media_files(spark: SparkSession, root: str) -> DataFrame:
 # -- Unified sales and consolidated Silver ----------------------------------
 
 def unify_channels(spark: SparkSession, root: str) -> DataFrame:
+    """POS lines, web order lines and app purchases in the shared 12-column sales shape."""
     return unified_sales(spark, root)
 
 

@@ -42,6 +42,7 @@ def daily_top_products(spark: SparkSession, root: str, day: date | None = None)
 
 
 def regional_channel_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, region and category: revenue, mean line amount and line counts by channel."""
     return reports.regional_channel_sales(consolidated_silver(spark, root))
 
 
@@ -58,18 +59,22 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly figures per region and category rolled up from the daily KPI rows."""
     return reports.monthly_rollup(reports.daily_kpis_exact(consolidated_silver(spark, root)))
 
 
 def store_region_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per store, its share of its region and its rank in the region."""
     return reports.store_region_performance(consolidated_silver(spark, root))
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly completed revenue, gross margin and growth on last year and last month."""
     return reports.monthly_trends(consolidated_silver(spark, root), products(spark, root))
 
 
 def category_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly profit and loss per product category: sales, returns, cost, expenses, margins."""
     return finance.category_pnl(basic.basic_silver(spark, root), products(spark, root),
                                 read_raw(spark, root, "devoluciones"),
                                 read_raw(spark, root, "gastos"))
@@ -81,6 +86,7 @@ def return_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_inner_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Basic Silver sales with product and store attributes; unknown products or stores dropped."""
     return finance.enrich_inner(basic.basic_silver(spark, root), products(spark, root),
                                 stores(spark, root))
 
@@ -100,6 +106,7 @@ def _rfm_table(spark: SparkSession, root: str, as_of: date) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """RFM quintile scores, RFM segment code and lifetime value per customer."""
     return customers.segment_customers(_rfm_table(spark, root, as_of))
 
 
@@ -116,6 +123,7 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, root: str, as_of: date = AS_OF) -> DataFrame:
+    """One row per member: current segment and region, RFM values, RFM segment, lifetime value."""
     r = _rfm_table(spark, root, as_of)
     seg = customers.segment_customers(r)
     return customers.customer_profile(read_raw(spark, root, "miembros"), r.drop("valor_lifetime"), seg)
@@ -124,6 +132,7 @@ def customer_profile(spark: SparkSession, root: str, as_of: date = AS_OF) -> Dat
 # -- Baskets and recommendations ---------------------------------------------
 
 def baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase's distinct products as a sorted basket, whatever the status."""
     return basket_ops.baskets(consolidated_silver(spark, root))
 
 
@@ -133,6 +142,7 @@ def _baskets_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    """Product sets found in at least a minimum share of baskets (FP-Growth)."""
     return basket_ops.frequent_itemsets(_baskets_table(spark, root), min_support)
 
 
@@ -143,6 +153,7 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def also_bought(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """Per product, the products bought with it, ranked by rule confidence."""
     return basket_ops.also_bought(basket_ops.association_rules(_baskets_table(spark, root)), k)
 
 
@@ -161,6 +172,7 @@ def app_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend_by_browsing(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """Products to show app users, from the also-bought lists of what they viewed."""
     lookup = basket_ops.also_bought(basket_ops.association_rules(_baskets_table(spark, root)), k)
     return basket_ops.recommend_by_browsing(app_views(spark, root), lookup, k)
 
@@ -174,6 +186,7 @@ DROPS_END = datetime(2024, 12, 31, 23, tzinfo=timezone.utc)
 
 def sales_drops(spark: SparkSession, root: str, start: datetime = DROPS_START,
                 end: datetime = DROPS_END) -> DataFrame:
+    """Hours in which a product's sales fall below half its mean over the previous 24 hours."""
     return anomalies.sales_drops(consolidated_silver(spark, root), start, end)
 
 
