@@ -25,6 +25,7 @@ CASES = [
     (reports, "baskets"), (reports, "recommend_by_profile"), (reports, "sales_drops"),
     (inventory, "current_stock"), (inventory, "days_of_stock"), (inventory, "replenishment"),
     (inventory, "stockout_projection"), (inventory, "inventory_discrepancies"),
+    (inventory, "export_stock_snapshot"),
     (history, "product_master"), (history, "product_as_of_version"), (history, "product_as_of_time"),
     (history, "prune_product_history"), (history, "correct_product_prices"),
     (history, "append_evolving"), (history, "apply_retention"),

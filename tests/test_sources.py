@@ -122,3 +122,17 @@ def test_cleaning_counts(spark, sample_dir):
     basic.silver_basic(spark, sample_dir, path=path)
     row = basic.cleaning_counts(spark, sample_dir, path).first()
     assert row["filas_antes"] >= row["filas_despues"] > 0
+
+
+def test_snapshot_rewrite_replaces_only_its_day(spark, scratch):
+    from datetime import date
+    from retailake.sources import sinks
+    a = spark.createDataFrame([("T1", 5)], "tienda_id string, stock_actual int")
+    b = spark.createDataFrame([("T2", 7), ("T3", 9)], "tienda_id string, stock_actual int")
+    sinks.export_snapshot(a, scratch, date(2024, 1, 1))
+    sinks.export_snapshot(a, scratch, date(2024, 1, 2))
+    sinks.export_snapshot(b, scratch, date(2024, 1, 2))
+    back = spark.read.schema("tienda_id string, stock_actual int, fecha_snapshot date") \
+        .option("header", "true").csv(scratch)
+    got = sorted((r["fecha_snapshot"], r["tienda_id"]) for r in back.collect())
+    assert got == [(date(2024, 1, 1), "T1"), (date(2024, 1, 2), "T2"), (date(2024, 1, 2), "T3")]
