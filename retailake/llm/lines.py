@@ -4,9 +4,10 @@ A line is described by its character shingles: the ten characters from each
 word's start.  Shingle hashes are exploded once and aggregated by line, which
 merges equal lines and yields the MinHash values in compiled code.  Bands of
 three values form buckets.  Each line of a bucket is compared with the
-bucket's representative, and afterwards with those bucket members that are
-still in another component, so no pair of similar lines in a bucket is lost
-and large groups of near copies do not expand into all their pairs.
+bucket's head, and in buckets that then still hold several components with up
+to four more members.  The comparisons grow in proportion to the lines: large
+groups of near copies do not expand into all their pairs, and their lines join
+through the heads of six bands.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from retailake.llm.components import connected_components
 SHINGLE_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
+EXTRA_HEADS = 4
 
 
 def _row_key() -> dict[str, Column]:
@@ -86,12 +88,16 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     groups = connected_components(near)
     placed = (buckets.join(groups, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")))
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("band"))
-    rest = placed.join(mixed, "band", "left_semi").checkpoint()
-    other = rest.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    missed = _similar(rest.join(other, "band").where("component < other")
-                      .select(F.col("node").alias("a"), "b"), grams, similarity)
+    # Buckets that still hold several components: four more members, each drawn
+    # by a mask of its own, meet the lines of the other components.
+    random = Random(EXTRA_HEADS)
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(random.getrandbits(31))).alias("rank"), "node", "component"))
+             for _ in range(EXTRA_HEADS)]
+    heads = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.array_distinct(F.array(*drawn)).alias("heads"))
+             .where("low <> high").select("band", F.explode("heads").alias("head")))
+    missed = _similar(placed.join(heads, "band").where("component <> head.component")
+                      .select(F.col("node").alias("a"), F.col("head.node").alias("b")), grams, similarity)
     return connected_components(near.union(missed))
 
 
@@ -102,12 +108,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     lines = _lines(docs)
     groups = similar_lines(lines, similarity)
-    placed = (lines.select("doc_id", "a", "b", "place", "node").join(groups, "node", "left")
-              .select("a", "b", "place", F.coalesce("component", "node").alias("component"),
-                      F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place", "a", "b").alias("at")))
-    kept = placed.groupBy("component").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (placed.join(kept.select("component", "first"), "component")
-            .where("a <> first.a or b <> first.b or place <> first.place")
+    at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place", "a", "b")
+    counted = (lines.groupBy("node").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
+               .join(groups, "node", "left").where("n > 1 or component is not null")
+               .withColumn("component", F.coalesce("component", "node")))
+    first = counted.groupBy("component").agg(F.min("first").alias("kept"))
+    kept = counted.select("node", "component").join(first, "component").select("node", "kept")
+    return (lines.select("a", "b", "place", "node").join(kept, "node")
+            .where("a <> kept.a or b <> kept.b or place <> kept.place")
             .groupBy("a", "b").agg(F.collect_set("place").alias("places")))
 
 
