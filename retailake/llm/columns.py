@@ -22,9 +22,8 @@ def add_columns(df: DataFrame, source: str, fields: dict[str, str],
     array per field.  A field replaces an existing column of the same name.
     """
     kept = [c for c in df.columns if c not in fields]
-    schema = T.StructType([df.schema[c] for c in kept])
-    for name, kind in fields.items():
-        schema.add(name, kind)
+    added = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
+    schema = T.StructType([df.schema[c] for c in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

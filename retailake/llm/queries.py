@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailake.llm.bpe import decode, encode
+from retailake.llm.html_text import extract_text
 from retailake.llm.lines import line_report
+from retailake.llm.packing import pack_documents
+from retailake.llm.quality_rules import judge
 from retailake.llm.simhash import near_duplicate_groups
+from retailake.llm.sketches import add_fingerprints, half_replaced, with_next_text
 from retailake.llm.substrings import remove_repeated_passages
+from retailake.llm.token_rollup import commit_batch, count_tokens, totals
+from retailake.llm.toxicity import learn, score
+from retailake.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +41,63 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def line_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document that repeat a line kept elsewhere."""
     return line_report(_table(spark, folder, "documents").select("doc_id", "text"), similarity=0.8)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a third of the ids is held out of learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    lexicon = learn(docs, _table(spark, folder, "labels").where(~held_out))
+    return score(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score",
+                                       (F.col("score") >= 0.7).cast("int").alias("predicted"), "case")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of the documents by source and language, from a committed rollup."""
+    docs = _table(spark, folder, "documents").select("source", "lang", "text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = count_tokens(docs, path, "byte_bpe_50k").drop("text").withColumn("op", F.lit("insert"))
+    rollup = run_folder(spark, "token-rollup")
+    commit_batch(counted, rollup, "first-load")
+    return totals(spark, rollup)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document and the text that they decode to, as digests."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return decode(encode(docs, path).drop("text"), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics of each document and whether it is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return judge(docs, _table(spark, folder, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_exclamations", "n_lines")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, compared with an edited copy and with the next document."""
+    docs = with_next_text(_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = docs.withColumn("edited", half_replaced(F.col("text"), F.col("next_text")))
+    made = add_fingerprints(docs, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": ""},
+                            {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")})
+    return made.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                       F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                       "near_edited", "near_next")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents packed into sequences of 1024 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), length=1024)
