@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from functools import lru_cache
 
 import pyarrow as pa
@@ -73,8 +74,9 @@ def load(path: str) -> tuple[PretokenEncoder, list[bytes]]:
     pieces = read_ranks(path)
     model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(pieces))
 
-    def encode_many(parts: list[str]) -> list[list[int]]:
-        return model.encode([as_chars(p.encode()) for p in parts], num_threads=1)
+    def encode_many(parts: list[str]) -> list[bytes]:
+        found = model.encode([as_chars(p.encode()) for p in parts], num_threads=1)
+        return [array("i", ids).tobytes() for ids in found]
 
     return PretokenEncoder(encode_many), pieces
 

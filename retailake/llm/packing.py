@@ -34,8 +34,20 @@ def load(path: str) -> PretokenEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode_many(parts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch(parts, add_special_tokens=False)]
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
+
+    line_end = ids_of("\n")[0]
+
+    def encode_many(parts: list[str]) -> list[bytes]:
+        # A line feed between two pre-tokens is always a pre-token of its own,
+        # so one call encodes them all.  White space would join it.
+        solid = [p for p in parts if not p.isspace()]
+        ids = ids_of("\n".join(solid))
+        cuts = np.concatenate([[-1], np.flatnonzero(ids == line_end), [len(ids)]])
+        data = ids.tobytes()
+        found = dict(zip(solid, (data[4 * a + 4:4 * b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))))
+        return [found[p] if p in found else ids_of(p).tobytes() for p in parts]
 
     return PretokenEncoder(encode_many)
 

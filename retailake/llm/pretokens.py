@@ -19,9 +19,9 @@ LONGEST_KEPT = 64
 
 
 class PretokenEncoder:
-    """Encode texts by ``encode_many``, which maps strings to lists of ids."""
+    """Encode texts by ``encode_many``, which maps strings to packed ids."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
         self._encode_many = encode_many
         self._split = regex.compile(PATTERN).findall
         self._known: dict[str, bytes] = {}
@@ -35,8 +35,7 @@ class PretokenEncoder:
             if len(known) > MOST_KEPT:
                 known.clear()
                 new = list(set(parts))
-            for part, ids in zip(new, self._encode_many(new)):
-                known[part] = np.array(ids, "<i4").tobytes()
+            known.update(zip(new, self._encode_many(new)))
         found = b"".join(map(known.__getitem__, parts))
         for part in new:
             if len(part) > LONGEST_KEPT:

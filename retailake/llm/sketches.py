@@ -12,6 +12,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,19 +101,37 @@ def with_next_text(docs: DataFrame, name: str = "next_text") -> DataFrame:
     cuts = docs.select(order.cast("double").alias("at")).approxQuantile("at", [i / parts for i in range(1, parts)], 0.002)
     cuts = sorted({int(c) for c in cuts if c < 2**63})
     part = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda c: c <= order)) if cuts else F.lit(0)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), order.alias("at"), part.alias("part"),
-                       F.lit(0).alias("ahead"))
+    others = [c for c in docs.columns if c not in ("text", name)]
+    keyed = docs.select(F.struct(*others).alias("row"), order.alias("at"), part.alias("part"), F.lit(0).alias("ahead"),
+                        F.xxhash64("text").alias("tie"), "text")
+    # Texts travel compressed: they are nearly all of the shuffle.
+    rows = add_columns(keyed, "text", {"packed": "binary"}, _compress).drop("text")
     # One row per range.
-    firsts = [tuple(r) for r in rows.groupBy("part").agg(F.min("at")).orderBy("part").collect()]
+    firsts = [tuple(r) for r in keyed.groupBy("part").agg(F.min("at")).orderBy("part").collect()]
     if not firsts:
         return docs.withColumn(name, F.lit(None).cast("string"))
     before = [(at, firsts[i - 1][0]) for i, (_, at) in enumerate(firsts)]
     ahead = (rows.drop("part", "ahead")
              .join(F.broadcast(spark.createDataFrame(before, "at long, part int")), "at")
-             .select("row", "at", "part", F.lit(1).alias("ahead")))
-    window = Window.partitionBy("part").orderBy("ahead", "at", F.xxhash64("row.text"))
-    return (rows.union(ahead).withColumn("next", F.lead("row.text").over(window)).where("ahead = 0")
-            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != name], F.col("next").alias(name)))
+             .select("row", "at", "part", F.lit(1).alias("ahead"), "tie", "packed"))
+    window = Window.partitionBy("part").orderBy("ahead", "at", "tie")
+    paired = (rows.select("row", "at", "part", "ahead", "tie", "packed").union(ahead)
+              .withColumn("next", F.lead("packed").over(window)).where("ahead = 0")
+              .select("row", F.struct("packed", "next").alias("packed")))
+    restored = add_columns(paired, "packed", {"text": "string", "next": "string"}, _decompress)
+    return restored.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c)
+                             for c in docs.columns if c != name], F.col("next").alias(name))
+
+
+def _compress(texts: pa.Array) -> list[pa.Array]:
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    return [pa.array([None if t is None else squeeze(t.encode()) for t in texts.to_pylist()], pa.binary())]
+
+
+def _decompress(pairs: pa.Array) -> list[pa.Array]:
+    restore = zstandard.ZstdDecompressor().decompress
+    return [pa.array([None if t is None else restore(t).decode() for t in pairs.field(i).to_pylist()], pa.string())
+            for i in range(2)]
 
 
 def half_replaced(text: Column, following: Column) -> Column:
