@@ -10,46 +10,53 @@ with the credit that one long run would have carried to its first sequence.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from retailake.llm.pretokens import PretokenEncoder
 
+#: The byte-level split pattern with possessive runs, which never backtrack.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 LANE_BYTES = 8_000_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> PretokenEncoder:
-    """Encoder of a tokenizer file, once per worker process."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+def _byte_of_char() -> dict[str, int]:
+    """Characters that stand for bytes in vocabulary files.
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
+    Printable bytes stand for themselves, the others follow from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
-    line_end = ids_of("\n")[0]
 
-    def encode_many(parts: list[str]) -> list[bytes]:
-        # A line feed between two pre-tokens is always a pre-token of its own,
-        # so one call encodes them all.  White space would join it.
-        solid = [p for p in parts if not p.isspace()]
-        ids = ids_of("\n".join(solid))
-        cuts = np.concatenate([[-1], np.flatnonzero(ids == line_end), [len(ids)]])
-        data = ids.tobytes()
-        found = dict(zip(solid, (data[4 * a + 4:4 * b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))))
-        return [found[p] if p in found else ids_of(p).tobytes() for p in parts]
+@lru_cache(maxsize=2)
+def load(path: str) -> Callable[[str | None], bytes]:
+    """Encoder of a byte-level BPE tokenizer file, once per worker process.
 
-    return PretokenEncoder(encode_many)
+    It gives the little-endian 32-bit ids of a whole text.  Special tokens in
+    a text are ordinary text.  In these files ids follow the order of merges,
+    so they serve as ranks; other files are refused.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["id"] for t in content["added_tokens"]}
+    vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in merges]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids in {path} do not follow the order of merges")
+    byte = _byte_of_char()
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if i not in special}
+    encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
 
 
 def fill(queues: dict[str, list[int]], weights: dict[str, float], length: int, quantum: int,
@@ -93,12 +100,12 @@ def fill(queues: dict[str, list[int]], weights: dict[str, float], length: int, q
 
 def _pack_lane(tokenizer_path: str, length: int, quantum: int, weights: dict[str, float] | None):
     def pack(lane: pa.Table) -> pa.Table:
-        encoder = load(tokenizer_path)
+        encode = load(tokenizer_path)
         number = lane.column("lane")[0].as_py()
         lane = lane.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         documents: dict[str, list[tuple]] = defaultdict(list)
         for doc_id, source, text in zip(*(lane.column(c).to_pylist() for c in ("doc_id", "source", "text"))):
-            documents[source or ""].append((doc_id, encoder.ids(text) + bytes(4)))
+            documents[source or ""].append((doc_id, encode(text) + bytes(4)))
         queues = {s: [len(ids) // 4 for _, ids in rows] for s, rows in sorted(documents.items())}
         given = {s: (weights or {}).get(s, 0.0) if weights else float(sum(q)) for s, q in queues.items()}
         out: list[tuple] = []

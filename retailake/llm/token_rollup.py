@@ -24,8 +24,8 @@ BATCH = "batch"
 def count_tokens(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
     """Add ``n_tokens`` of ``text`` (NULL: 0) and ``tokenizer``, the version's name."""
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoder = load(tokenizer_path)
-        return [pa.array([len(encoder.ids(t.as_py())) // 4 for t in texts], pa.int64())]
+        encode = load(tokenizer_path)
+        return [pa.array([len(encode(t.as_py())) // 4 for t in texts], pa.int64())]
     return add_columns(docs, "text", {"n_tokens": "long"}, compute).withColumn("tokenizer", F.lit(version))
 
 
