@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,13 @@ def stamp_ingest(df: DataFrame, at: datetime, source: str = "csv_upload") -> Dat
                            "source": F.lit(source)})
 
 
-def batch_id(at: datetime, source: str) -> str:
-    """Stable id of one landing batch: the same instant and source give the same id."""
-    return hashlib.sha256(f"{at.isoformat()}|{source}".encode()).hexdigest()[:16]
+def batch_id(at: datetime, source: str, files: Sequence[str] = ()) -> str:
+    """Stable id of one landing batch, from its instant, source and input files.
+
+    A rerun gives the same id; another drop landed at the same instant has
+    other files and so another id.
+    """
+    return hashlib.sha256("|".join([at.isoformat(), source, *sorted(files)]).encode()).hexdigest()[:16]
 
 
 def land_bronze(df: DataFrame, path: str, at: datetime,
@@ -36,15 +41,17 @@ def land_bronze(df: DataFrame, path: str, at: datetime,
     """
     out = (stamp_ingest(df, at, source)
            .withColumn("ingest_date", business_day(F.col("ingested_at")))
-           .withColumn("batch_id", F.lit(batch_id(at, source))))
+           .withColumn("batch_id", F.lit(batch_id(at, source, df.inputFiles()))))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date", "batch_id").parquet(path))
 
 
 def read_bronze_batch(spark: SparkSession, path: str, at: datetime | None = None,
                       source: str = "csv_upload") -> DataFrame:
-    """Bronze rows, optionally of one batch only (a partition-pruned read)."""
+    """Bronze rows, optionally only those landed at one instant from one source."""
     df = spark.read.parquet(path)
     if at is not None:
-        df = df.where(F.col("batch_id") == batch_id(at, source))
+        instant = F.lit(at).cast("timestamp")
+        df = df.where((F.col("ingest_date") == business_day(instant))
+                      & (F.col("ingested_at") == instant) & (F.col("source") == source))
     return df.drop("ingest_date", "batch_id")

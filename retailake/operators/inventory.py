@@ -56,8 +56,8 @@ def days_of_stock(stock: DataFrame, sales: DataFrame, as_of: date, window_days:
     start = as_of - timedelta(days=window_days - 1)
     demand = (sales.where((F.col("fecha") >= F.lit(start)) & (F.col("fecha") <= F.lit(as_of)))
               .groupBy(*PAIR).agg(F.sum("cantidad").alias("_u")))
-    dias = F.when(F.col("demanda_diaria") != 0,
-                  F.col("stock_actual") / F.col("demanda_diaria"))
+    # One division only, so that whole days of cover come out whole.
+    dias = F.when(F.col("_u") != 0, F.col("stock_actual") * window_days / F.col("_u"))
     return (stock.join(demand, PAIR, "left")
             .withColumn("demanda_diaria", F.coalesce(F.col("_u"), F.lit(0)) / F.lit(float(window_days)))
             .withColumn("dias_stock", dias)
@@ -96,9 +96,10 @@ def inventory_discrepancies(inventory: DataFrame, sales: DataFrame) -> DataFrame
                              F.lit(0).alias("_k"))
                 .unionByName(counts.select(*PAIR, "fecha", F.lit(None).cast("long").alias("unidades"),
                                            F.col("fecha").alias("_c"), F.lit(1).alias("_k"))))
-    ahead = (Window.partitionBy(*PAIR).orderBy("fecha", "_k")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    per_count = (timeline.withColumn("_next", F.first("_c", ignorenulls=True).over(ahead))
+    # Latest first, the next count is the last one seen: a running window.
+    ahead = (Window.partitionBy(*PAIR).orderBy(F.desc("fecha"), F.desc("_k"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_count = (timeline.withColumn("_next", F.last("_c", ignorenulls=True).over(ahead))
                  .where((F.col("_k") == 0) & F.col("_next").isNotNull())
                  .groupBy(*PAIR, F.col("_next").alias("fecha"))
                  .agg(F.sum("unidades").alias("_vendido_hasta")))

@@ -79,7 +79,7 @@ cover AS (
   SELECT s.tienda_id, s.producto_id, s.stock_actual,
          CAST(coalesce(d.u, 0) AS DOUBLE) / 28.0 AS demanda_diaria,
          CASE WHEN coalesce(d.u, 0) <> 0
-              THEN CAST(s.stock_actual AS DOUBLE) / (CAST(coalesce(d.u, 0) AS DOUBLE) / 28.0) END
+              THEN CAST(s.stock_actual * 28 AS DOUBLE) / CAST(d.u AS DOUBLE) END
            AS dias_stock
   FROM stock s LEFT JOIN demand d USING (tienda_id, producto_id))"""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailake.functions import business_day
-from retailake.operators import channels, consolidate, dimensions, quality
+from retailake.operators import bronze, channels, consolidate, dimensions, quality
 from retailake.plans.basic import DEFAULT_AT
 from retailake.session import run_folder
 from retailake.sources import app_events, media, pos, sinks, web
@@ -63,10 +63,16 @@ def written_silver(spark: SparkSession, root: str, label: str = "silver_consolid
 
 def pos_csv_landing(spark: SparkSession, root: str, at: datetime = DEFAULT_AT,
                     path: str | None = None) -> DataFrame:
-    """Land both POS layouts in one Bronze table partitioned by read hour."""
+    """Land both POS layouts in one Bronze table partitioned by read hour and batch.
+
+    Several drops of one hour stay side by side; landing a drop again
+    replaces its own rows.
+    """
     path = path or run_folder(spark, "bronze_pos")
-    landed = pos.with_read_partitions(landed_pos(spark, root, at))
-    sinks.overwrite_partitions(landed, path, ["anio", "mes", "dia", "hora"])
+    landed = landed_pos(spark, root, at)
+    batch = bronze.batch_id(at, "pos", landed.inputFiles())
+    sinks.overwrite_partitions(pos.with_read_partitions(landed).withColumn("lote", F.lit(batch)), path,
+                               ["anio", "mes", "dia", "hora", "lote"])
     return spark.read.parquet(path).select(*pos.LANDED_COLUMNS)
 
 

@@ -51,6 +51,12 @@ def workspace(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point checkpoints at the workspace where the session names no folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(workspace(spark))
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the workspace for one run of one job."""
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:12]}"

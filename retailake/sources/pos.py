@@ -30,6 +30,8 @@ LAYOUTS = {
     "formato1": ("tienda_id", "fecha_venta", "cod_producto", "cantidad", "precio"),
     "formato2": ("store_id", "sale_date", "item_code", "qty", "amount"),
 }
+#: Layout given to files whose header is not known.
+UNKNOWN_LAYOUT = "desconocido"
 #: Local time pattern of each layout.
 TIME_PATTERNS = {"formato1": "yyyy-MM-dd HH:mm:ss", "formato2": "dd/MM/yyyy HH:mm"}
 
@@ -43,7 +45,9 @@ def read_pos_csv(spark: SparkSession, root: str) -> DataFrame:
     files are read in one scan as five text columns without a header.  Each
     file's own first line (its header) names its layout: the header rows
     give a small per-file layout table, which is joined back and the header
-    rows dropped.  ``archivo`` is the file path relative to ``root`` and
+    rows dropped; case and blanks around the names do not matter.  All lines
+    of a file without a known header are kept under the layout
+    ``desconocido`` and count as invalid.  ``archivo`` is the file path relative to ``root`` and
     ``leido_en`` the file's modification time.
     """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(5)])
@@ -51,16 +55,17 @@ def read_pos_csv(spark: SparkSession, root: str) -> DataFrame:
             .option("recursiveFileLookup", "true").csv(root)
             .select("*", F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_modification_time").alias("leido_en")))
-    headers = {LAYOUTS[k][0]: k for k in LAYOUTS}
-    is_header = F.col("_c0").isin(*headers) & F.col("_c1").isin(LAYOUTS["formato1"][1],
-                                                                 LAYOUTS["formato2"][1])
-    layout = F.when(F.col("_c0") == LAYOUTS["formato1"][0], F.lit("formato1")).otherwise(F.lit("formato2"))
+    first, second = (F.lower(F.trim(F.col(c))) for c in ("_c0", "_c1"))
+    layout = F.lit(None).cast("string")
+    for name, fields in LAYOUTS.items():
+        layout = F.when((first == fields[0]) & (second == fields[1]), name).otherwise(layout)
+    is_header = layout.isNotNull()
     per_file = rows.where(is_header).select("_path", layout.alias("formato")).distinct()
     base = root.rstrip("/") + "/"
     base = base[len("file:"):] if base.startswith("file:") else base
     rel = F.substring(F.col("_path"), F.locate(base, F.col("_path")) + len(base), 1 << 30)
-    return (rows.where(~is_header).join(per_file, "_path")
-            .select("formato", *[F.col(f"_c{i}").alias(n) for i, n in enumerate(SHARED_FIELDS)],
+    return (rows.where(~is_header).join(per_file, "_path", "left")
+            .select(F.coalesce("formato", F.lit(UNKNOWN_LAYOUT)).alias("formato"), *[F.col(f"_c{i}").alias(n) for i, n in enumerate(SHARED_FIELDS)],
                     rel.alias("archivo"), "leido_en"))
 
 
@@ -105,7 +110,7 @@ def _code_missing(col: str) -> Column:
 
 def invalid_line(landed: DataFrame) -> Column:
     """True when a landed line fails to parse in any field."""
-    return (_code_missing("tienda_id") | _code_missing("cod_producto")
+    return (~F.col("formato").isin(*LAYOUTS) | _code_missing("tienda_id") | _code_missing("cod_producto")
             | parse_int_text("cantidad").isNull()
             | parse_decimal_text("precio").isNull()
             | parsed_time(landed).isNull())

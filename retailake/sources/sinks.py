@@ -68,7 +68,8 @@ def export_snapshot(df: DataFrame, path: str, day, fmt: str = "csv",
     writer = out.write.format(fmt).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy(column)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     writer.save(path)
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def pull_range(orders: DataFrame, after: datetime | None, upto: datetime,
                cursor_col: str = "updated_at") -> DataFrame:
     """Rows changed in ``(after, upto]``; the filter reaches the scan."""
@@ -40,7 +40,9 @@ def read_cursor(spark: SparkSession, path: str) -> datetime | None:
     """The last committed cursor, or None before the first pull."""
     try:
         row = spark.read.json(path).orderBy(F.col("upto").desc()).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else datetime.fromisoformat(row["upto"])
 
@@ -54,15 +56,16 @@ def incremental_pull(spark: SparkSession, orders: DataFrame, bronze_path: str,
                      cursor_path: str, upto: datetime) -> DataFrame:
     """Pull rows changed since the saved cursor up to ``upto`` into Bronze.
 
-    Returns the rows this run pulled.  The Bronze write for a range is a
-    dynamic overwrite of that range's own partition, so repeating a run that
-    stopped before saving its cursor does not duplicate rows.
+    Returns the rows this run pulled.  A pull's Bronze partition is named by
+    the cursor it starts from and written by dynamic overwrite, so a run that
+    stopped before saving its cursor is replaced by its repetition, even if
+    that one reaches further.
     """
     after = read_cursor(spark, cursor_path)
     if after is not None and after >= upto:
         return orders.where(F.lit(False))
     pulled = pull_range(orders, after, upto)
-    tag = f"{(after.isoformat() if after else 'start')}__{upto.isoformat()}"
+    tag = f"after_{after.isoformat() if after else 'start'}"
     tagged = pulled.withColumn("pull_range", F.lit(tag))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pull_range").parquet(bronze_path))

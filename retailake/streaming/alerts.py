@@ -59,19 +59,15 @@ def score_fraud(stream: DataFrame, habits: DataFrame, cutoff: date, min_rules: i
             .select("transaction_id", "cliente_id", "fecha_hora", "monto_total", "motivos"))
 
 
-def low_stock_alerts(readings: DataFrame, products: DataFrame, delay: str = "14 days") -> DataFrame:
-    """One alert per distinct reading below its product's minimum stock.
+def low_stock_alerts(readings: DataFrame, products: DataFrame) -> DataFrame:
+    """An alert for each reading below its product's minimum stock.
 
-    Recounts repeating a reading are dropped by a dedupe keyed on the
-    reading's day, whose state the watermark bounds.
+    Readings count however late they arrive, so no watermark applies and no
+    state is kept.  Recounts repeat an alert; readers of the sink drop repeats.
     """
     from retailake.operators.inventory import stock_alerts
 
-    alerts = stock_alerts(readings, products).withColumn("_t", F.col("fecha").cast("timestamp"))
-    return (alerts.withWatermark("_t", delay)
-            .dropDuplicates(["tienda_id", "producto_id", "fecha", "stock", "_t"]).drop("_t"))
-
-
+    return stock_alerts(readings, products)
 
 
 def threshold_alerts(readings: DataFrame, limits: DataFrame, keys: list[str], value: str,
