@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_to_smallest(both).where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")))
         small = (_to_smallest(large)
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))

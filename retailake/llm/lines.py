@@ -84,8 +84,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
              .select("node", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s))).alias("grams"))
              .checkpoint())
     near = _similar(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), grams, similarity)
-    near = near.checkpoint()
-    groups = connected_components(near)
+    groups = connected_components(near).checkpoint()
     placed = (buckets.join(groups, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")))
     # Buckets that still hold several components: four more members, each drawn
@@ -98,7 +97,8 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
              .where("low <> high").select("band", F.explode("heads").alias("head")))
     missed = _similar(placed.join(heads, "band").where("component <> head.component")
                       .select(F.col("node").alias("a"), F.col("head.node").alias("b")), grams, similarity)
-    return connected_components(near.union(missed))
+    # The components found so far stand for their links.
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missed))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -108,14 +108,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     lines = _lines(docs)
     groups = similar_lines(lines, similarity)
-    at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place", "a", "b")
+    at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place", "a")
     counted = (lines.groupBy("node").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
                .join(groups, "node", "left").where("n > 1 or component is not null")
                .withColumn("component", F.coalesce("component", "node")))
     first = counted.groupBy("component").agg(F.min("first").alias("kept"))
     kept = counted.select("node", "component").join(first, "component").select("node", "kept")
     return (lines.select("a", "b", "place", "node").join(kept, "node")
-            .where("a <> kept.a or b <> kept.b or place <> kept.place")
+            .where("a <> kept.a or place <> kept.place")
             .groupBy("a", "b").agg(F.collect_set("place").alias("places")))
 
 
