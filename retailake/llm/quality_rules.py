@@ -150,6 +150,10 @@ def _worth(rule: list[Condition], x: dict[str, np.ndarray], bad: np.ndarray) ->
     return (p - n) / (p + n) if p + n else -1.0
 
 
+def _part(x: dict[str, np.ndarray], bad: np.ndarray, chosen: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    return {k: v[chosen] for k, v in x.items()}, bad[chosen]
+
+
 def learn_rules(rows: list[dict], least: int = 3, worth: float = 0.8) -> list[list[Condition]]:
     """Ordered rules that mark bad documents, from rows of features and ``bad``.
 
@@ -163,13 +167,12 @@ def learn_rules(rows: list[dict], least: int = 3, worth: float = 0.8) -> list[li
     rules: list[list[Condition]] = []
     left = np.ones(len(rows), bool)
     while (bad & left).sum() >= least:
-        part = lambda chosen: ({k: v[chosen] for k, v in x.items()}, bad[chosen])  # noqa
-        rule = _grow(*part(left & ~prunes))
-        held = part(left & prunes)
+        rule = _grow(*_part(x, bad, left & ~prunes))
+        held = _part(x, bad, left & prunes)
         while len(rule) > 1 and _worth(rule[:-1], *held) >= _worth(rule, *held):
             rule = rule[:-1]
         hit = _covers(rule, x) & left
-        if not rule or (bad & hit).sum() < least or _worth(rule, *part(left)) < worth:
+        if not rule or (bad & hit).sum() < least or _worth(rule, *_part(x, bad, left)) < worth:
             break
         rules.append(rule)
         left &= ~hit
