@@ -101,7 +101,7 @@ def recommend_by_profile(silver: DataFrame, k: int = 5) -> DataFrame:
              .select("cliente_id", "segmento_cliente",
                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("_b", F.lit(0))))
                      .alias("rango")))
-    candidates = slots.join(bounded_broadcast(ranking), ["segmento_cliente", "rango"], "inner")
+    candidates = slots.join(ranking, ["segmento_cliente", "rango"], "inner")
     fresh = candidates.join(bought, ["cliente_id", "producto_id"], "left_anti")
     ranked = top_k_per_group(fresh, ["cliente_id"], [F.asc("rango")], k, "posicion")
     return ranked.select("cliente_id", F.col("posicion").cast("int"), "producto_id")

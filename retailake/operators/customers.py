@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailake.operators.ranking import global_row_number
+from retailake.operators.ranking import global_running_sum
 
 COMPLETED = "completado"
 #: Quintile cut points of the RFM scores.
@@ -56,16 +56,17 @@ def exact_percentiles_by_column(df: DataFrame, cols, fractions=QUINTILES) -> dic
     """Percentiles of several columns by linear interpolation between order
     statistics, from one distributed sort.
 
-    The columns are stacked into (column, value) rows and sorted once; only
-    the rows at the needed positions (at most two per fraction and column)
-    reach the driver.
+    The columns are stacked into (column, value) rows and counted, so a value
+    that most rows share is one row of the sort.  Only the values at the needed
+    positions (at most two per fraction and column) reach the driver.
     """
     long = (df.select(F.explode(F.array(*[
                 F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
                 for i, c in enumerate(cols)])).alias("x"))
             .select("x.m", "x.v").where(F.col("v").isNotNull()))
-    ranked = global_row_number(long, [F.asc("m"), F.asc("v")], "_pos")
-    counts = {r["m"]: r["n"] for r in ranked.groupBy("m").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = long.groupBy("m", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = global_running_sum(counted, [F.asc("m"), F.asc("v")], "n", "_last")
+    counts = {r["m"]: r["n"] for r in ranked.groupBy("m").agg(F.sum("n").alias("n")).collect()}
     starts, acc = {}, 0
     for i in range(len(cols)):
         starts[i] = acc
@@ -77,8 +78,9 @@ def exact_percentiles_by_column(df: DataFrame, cols, fractions=QUINTILES) -> dic
             if n:
                 h = int(p * (n - 1))
                 wanted.update({starts[i] + h + 1, starts[i] + min(h + 2, n)})
-    picked = ({r["_pos"]: r["v"] for r in ranked.where(F.col("_pos").isin(sorted(wanted))).collect()}
-              if wanted else {})
+    positions = F.array(*map(F.lit, sorted(wanted))).cast("array<long>")
+    held = F.filter(positions, lambda p: (p > F.col("_last") - F.col("n")) & (p <= F.col("_last")))
+    picked = {r["p"]: r["v"] for r in ranked.select("v", F.explode(held).alias("p")).collect()}
     out = {}
     for i, c in enumerate(cols):
         n = counts.get(i, 0)
@@ -116,14 +118,13 @@ def segment_customers(rfm_df: DataFrame) -> DataFrame:
     base = rfm_df.withColumn("monetary", F.coalesce("monetary", F.lit(0.0)))
     cuts = exact_percentiles_by_column(base, ["recency", "frequency", "monetary"])
     scored = base.select(
-        "cliente_id",
+        "cliente_id", "valor_lifetime",
         (F.lit(5) - _below("recency", cuts["recency"])).cast("int").alias("r"),
         (F.lit(1) + _below("frequency", cuts["frequency"])).cast("int").alias("f"),
         (F.lit(1) + _below("monetary", cuts["monetary"])).cast("int").alias("m"))
     return (scored.withColumn("segmento_rfm", F.concat(F.col("r").cast("string"),
                                                        F.col("f").cast("string"),
                                                        F.col("m").cast("string")))
-            .join(base.select("cliente_id", "valor_lifetime"), "cliente_id")
             .select("cliente_id", "r", "f", "m", "segmento_rfm", "valor_lifetime"))
 
 

@@ -51,6 +51,22 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
             .drop(_PART, _ROW, _OFFSET))
 
 
+def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` up to each row in ``order``, a total order."""
+    from retailake.session import run_folder
+    from retailake.sources.sinks import materialize
+
+    spark = df.sparkSession
+    tagged = materialize(spark, df.orderBy(*order).withColumn(_PART, F.spark_partition_id()),
+                         run_folder(spark, "acumulados"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(_PART).agg(F.sum(value).alias("__n"))
+               .select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)))
+    within = F.sum(value).over(Window.partitionBy(_PART).orderBy(*order))
+    return (tagged.withColumn(name, within).join(F.broadcast(offsets), _PART)
+            .withColumn(name, F.col(name) + F.col(_OFFSET)).drop(_PART, _OFFSET))
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     k: int, name: str = "ranking") -> DataFrame:
     """Rows ranked 1..k within each group.

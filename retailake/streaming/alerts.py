@@ -53,7 +53,7 @@ def score_fraud(stream: DataFrame, habits: DataFrame, cutoff: date, min_rules: i
     fired = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
                                       for name, cond in rules]))
     app = stream.where((F.col("canal") == "APP") & (F.col("fecha") >= F.lit(cutoff)))
-    return (app.join(bounded_broadcast(habits), "cliente_id", "left")
+    return (app.join(habits, "cliente_id", "left")
             .withColumn("motivos", fired)
             .where(F.size("motivos") >= min_rules)
             .select("transaction_id", "cliente_id", "fecha_hora", "monto_total", "motivos"))

@@ -47,15 +47,13 @@ def test_single_column_clustering_gives_disjoint_ranges(spark, scratch):
     layout.cluster(spark, scratch + "/src", scratch + "/dst", ["producto_id"], target_bytes=2000)
     out = spark.read.parquet(scratch + "/dst")
     assert rows_of(out.select(*src.columns)) == rows_of(src)
-    ranges = (out.groupBy("fecha", F.col("_metadata.file_path").alias("f"))
-              .agg(F.min("producto_id").alias("lo"), F.max("producto_id").alias("hi")).collect())
-    by_day = {}
-    for r in ranges:
-        by_day.setdefault(r["fecha"], []).append((r["lo"], r["hi"]))
-    for spans in by_day.values():
-        spans.sort()
-        for (lo1, hi1), (lo2, hi2) in zip(spans, spans[1:]):
-            assert hi1 <= lo2
+    assert out.schema["fecha"].dataType == src.schema["fecha"].dataType
+    spans = sorted((r["lo"], r["hi"]) for r in
+                   out.groupBy(F.col("_metadata.file_path").alias("f"))
+                   .agg(F.min("producto_id").alias("lo"), F.max("producto_id").alias("hi")).collect())
+    assert len(spans) > 4
+    for (_, high), (low, _) in zip(spans, spans[1:]):
+        assert high <= low
     rep = layout.skipping_report(out, layout.data_files(spark, scratch + "/dst"), "producto_id", "P100").first()
     plain = layout.skipping_report(src, layout.data_files(spark, scratch + "/src"), "producto_id", "P100").first()
     assert rep["filas_coincidentes"] == plain["filas_coincidentes"]
@@ -70,6 +68,19 @@ def test_multi_column_clustering_keeps_rows(spark, scratch):
     assert rows_of(out.select(*src.columns)) == rows_of(src)
 
 
+def test_clustering_tells_apart_texts_that_start_alike(spark, scratch):
+    rows = [(f"CUSTOMER-{i % 100:04d}", f"STORE-NORTH-{i // 100:02d}", "0012") for i in range(2000)]
+    df = spark.createDataFrame(rows, "cliente string, tienda string, zona string")
+    df.repartition(8).write.partitionBy("zona").parquet(scratch + "/src")
+    layout.cluster(spark, scratch + "/src", scratch + "/dst", ["cliente", "tienda"], target_bytes=2000)
+    out = spark.read.parquet(scratch + "/dst")
+    assert rows_of(out.select(*df.columns)) == rows_of(df)
+    files = layout.data_files(spark, scratch + "/dst")
+    for column, value in (("cliente", "CUSTOMER-0003"), ("tienda", "STORE-NORTH-03")):
+        report = layout.skipping_report(out, files, column, value).first()
+        assert report["archivos_candidatos"] < report["archivos_total"]
+
+
 def test_replace_partitions_empties_days_without_rows(spark, scratch):
     df = spark.createDataFrame([(date(2024, 1, 1), "A", 1), (date(2024, 1, 2), "A", 2),
                                 (date(2024, 1, 3), "B", 3)], "fecha date, canal string, v int")
