@@ -86,13 +86,18 @@ def pos_sales(landed: DataFrame) -> DataFrame:
         pack_metadata(archivo=F.col("archivo")).alias("metadata"))
 
 
+#: What makes one version of a web order line newer than another, in this order.
+WEB_VERSION_ORDER = ("updated_at", "quantity", "unit_price", "descuento", "customer_id", "estado", "created_at")
+
+
 def latest_web_lines(orders: DataFrame) -> DataFrame:
     """Per (order_id, product_id) the version with the greatest ``updated_at``.
 
-    Remaining columns break ties so the choice is deterministic.
+    Among versions of one instant the greatest quantity wins, then the other
+    columns of ``WEB_VERSION_ORDER``; NULL is below every value.
     """
     others = [c for c in orders.columns if c not in ("order_id", "product_id")]
-    order_key = F.struct(F.col("updated_at"), *[F.col(c) for c in others if c != "updated_at"])
+    order_key = F.struct(*WEB_VERSION_ORDER)
     return (orders.groupBy("order_id", "product_id")
             .agg(F.max_by(F.struct(*others), order_key).alias("_r"))
             .select("order_id", "product_id", "_r.*"))

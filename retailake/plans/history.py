@@ -7,6 +7,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ def product_master(spark: SparkSession, root: str) -> DataFrame:
     return products(spark, root)
 
 
+def _next_version(spark: SparkSession, log: str) -> int:
+    """One more than the greatest version in a change log; 1 for a log not yet written."""
+    try:
+        return (spark.read.parquet(log).agg(F.max("version")).first()[0] or 0) + 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 1
+
+
 def correct_product_prices(spark: SparkSession, root: str, categoria: str = PRICE_CATEGORY,
                            pct: Decimal = PRICE_PCT, at: datetime = DEFAULT_AT,
                            folder: str | None = None) -> DataFrame:
@@ -78,11 +89,12 @@ def correct_product_prices(spark: SparkSession, root: str, categoria: str = PRIC
         master, hit, {"precio_lista": F.round(F.col("precio_lista") * factor, 2)
                       .cast("decimal(10,2)")})
     sinks.overwrite_path(corrected, f"{folder}/productos_actuales")
-    next_version = changes.agg(F.max("version")).first()[0] + 1
+    log = f"{folder}/cambios_productos"
+    next_version = max((changes.agg(F.max("version")).first()[0] or 0) + 1, _next_version(spark, log))
     changed = (corrected.where(F.coalesce(hit, F.lit(False)))
                .withColumns({"version": F.lit(next_version).cast("long"),
                              "changed_at": F.lit(at).cast("timestamp"), "op": F.lit("U")}))
-    sinks.append_partitioned(changed, f"{folder}/cambios_productos")
+    sinks.append_partitioned(changed, log)
     return (spark.read.parquet(f"{folder}/productos_actuales")
             .select("producto_id", "categoria", "precio_lista", "costo_unitario"))
 
@@ -92,24 +104,21 @@ def merge_web_orders(spark: SparkSession, root: str, t1: datetime = MERGE_T1,
     """Upsert the pull (t1, t2] into the order-line state as of t1.
 
     The merge is applied twice to show that repeating it changes nothing;
-    the change rows go to a change table and the new state to a new folder.
+    the change rows go to a change table under its next version, and the new
+    state to a new folder.
     """
     folder = folder or run_folder(spark, "merge_web")
-    orders = read_raw(spark, root, "pedidos_web").distinct()
+    orders = read_raw(spark, root, "pedidos_web")
     t1c, t2c = F.lit(t1).cast("timestamp"), F.lit(t2).cast("timestamp")
     target_rows = orders.where(F.col("updated_at") <= t1c)
     source_rows = orders.where((F.col("updated_at") > t1c) & (F.col("updated_at") <= t2c))
-    for rows, what in ((target_rows, "target"), (source_rows, "source")):
-        last = rows.groupBy(*WEB_KEYS).agg(F.max("updated_at").alias("_u"))
-        tied = rows.join(last, WEB_KEYS).where(F.col("updated_at") == F.col("_u")).drop("_u")
-        history.check_unique_keys(tied, WEB_KEYS, what)
     target = channels.latest_web_lines(target_rows)
     source = channels.latest_web_lines(source_rows).select(*target.columns)
     sinks.overwrite_path(target, f"{folder}/estado_t1")
     target = spark.read.parquet(f"{folder}/estado_t1")
     merged = history.upsert(target, source, WEB_KEYS)
-    sinks.append_partitioned(history.change_rows(target, source, WEB_KEYS, 1, t2),
-                             f"{folder}/cambios")
+    log = f"{folder}/cambios"
+    sinks.append_partitioned(history.change_rows(target, source, WEB_KEYS, _next_version(spark, log), t2), log)
     sinks.overwrite_path(merged, f"{folder}/estado_t2")
     again = history.upsert(spark.read.parquet(f"{folder}/estado_t2"), source, WEB_KEYS)
     sinks.overwrite_path(again, f"{folder}/estado_t2_repetido")
@@ -126,7 +135,7 @@ def forget_customers(spark: SparkSession, root: str, clientes=FORGOTTEN,
                      folder: str | None = None) -> DataFrame:
     """Erase the sales of customers who asked to be forgotten.
 
-    Only the day partitions holding their sales are rewritten; the rewrite
+    Only the day and channel partitions holding their sales are rewritten; the rewrite
     is staged first because a table cannot be overwritten while it is read.
     Running the erasure again finds nothing to rewrite.
     """
@@ -135,14 +144,16 @@ def forget_customers(spark: SparkSession, root: str, clientes=FORGOTTEN,
     for attempt in range(2):
         silver = spark.read.parquet(path)
         hit = F.col("cliente_id").isin(*clientes)
-        days = [r[0] for r in silver.where(hit).select("fecha").distinct().collect()]
-        if not days:
+        touched = (silver.where(hit).groupBy("canal").agg(F.collect_set("fecha").alias("dias"))).collect()
+        if not touched:
             break
+        scope = F.lit(False)
+        for row in touched:
+            scope = scope | ((F.col("canal") == row["canal"]) & F.col("fecha").isin(row["dias"]))
         staged = f"{folder}/_staged_{attempt}"
-        (history.delete_where(silver.where(F.col("fecha").isin(days)), hit)
+        (history.delete_where(silver.where(scope), hit)
          .write.partitionBy("fecha", "canal").parquet(staged))
-        sinks.replace_partitions(spark, staged, path, ["fecha", "canal"],
-                                 F.col("fecha").isin(days))
+        sinks.replace_partitions(spark, staged, path, ["fecha", "canal"], scope)
     return (spark.read.parquet(path)
             .select("transaction_id", "fecha", "canal", "cliente_id", "producto_id", "monto_total"))
 
@@ -152,25 +163,24 @@ def apply_retention(spark: SparkSession, root: str, as_of: date = RETENTION_AS_O
                     folder: str | None = None) -> DataFrame:
     """Tier Silver rows into hot, cold and expired.
 
-    Silver (written by day in this run) is tagged once; the hot and cold
-    tiers go to their own folders, and the expired day partitions of Silver
-    are emptied, so expired rows are kept nowhere.
+    The hot and cold tiers go to their own folders, and the expired day
+    partitions of Silver (written by day in this run) are emptied.  Of expired
+    rows only the report's id, day and channel remain.
     """
     folder = folder or run_folder(spark, "retencion")
     silver_path = f"{folder}/silver"
     sinks.overwrite_path(consolidated_silver(spark, root), silver_path, by=["fecha"])
     silver = spark.read.parquet(silver_path)
     tiered = history.apply_retention(silver, as_of, cold_days, keep_days)
-    staged = f"{folder}/_tiered"
-    tiered.write.partitionBy("nivel").parquet(staged)
-    back = spark.read.schema(tiered.schema).parquet(staged)
+    report = sinks.materialize(spark, tiered.select("transaction_id", "fecha", "canal", "nivel"),
+                               f"{folder}/niveles")
     for tier, name in (("caliente", "hot"), ("frio", "cold")):
-        sinks.overwrite_partitions(back.where(F.col("nivel") == tier).drop("nivel"),
+        sinks.overwrite_partitions(tiered.where(F.col("nivel") == tier).drop("nivel"),
                                    f"{folder}/{name}", ["fecha"])
     expired = F.datediff(F.lit(as_of), F.col("fecha")) >= keep_days
     silver.where(F.lit(False)).write.partitionBy("fecha").parquet(f"{folder}/_expired")
     sinks.replace_partitions(spark, f"{folder}/_expired", silver_path, ["fecha"], expired)
-    return back.select("transaction_id", "fecha", "canal", "nivel")
+    return report
 
 
 def reprocess_days(spark: SparkSession, root: str, days=REPROCESS_DAYS,
@@ -232,9 +242,9 @@ WHERE rn = 1 AND op <> 'D'"""
 MERGE_WEB_ORDERS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, product_id
-      ORDER BY updated_at DESC, created_at DESC NULLS LAST, quantity DESC NULLS LAST,
+      ORDER BY updated_at DESC, quantity DESC NULLS LAST,
                unit_price DESC NULLS LAST, descuento DESC NULLS LAST,
-               customer_id DESC NULLS LAST, estado DESC NULLS LAST) AS rn
+               customer_id DESC NULLS LAST, estado DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
   FROM (SELECT DISTINCT * FROM pedidos_web)
   WHERE updated_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
 WHERE rn = 1"""

@@ -217,9 +217,9 @@ pos_parsed AS (
 web_latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id, product_id
-        ORDER BY updated_at DESC, created_at DESC NULLS LAST, quantity DESC NULLS LAST,
+        ORDER BY updated_at DESC NULLS LAST, quantity DESC NULLS LAST,
                  unit_price DESC NULLS LAST, descuento DESC NULLS LAST,
-                 customer_id DESC NULLS LAST, estado DESC NULLS LAST) AS rn
+                 customer_id DESC NULLS LAST, estado DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
     FROM pedidos_web) WHERE rn = 1),
 web_parsed AS (
   SELECT sha256(concat_ws('␟', 'WEB', order_id, product_id)) AS transaction_id,

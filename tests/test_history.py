@@ -84,3 +84,37 @@ def test_upsert_with_differently_named_keys(spark):
     ops = {r["k"]: r["op"] for r in history.change_rows(target, source, {"k": "clave"}, 2, T0).collect()}
     assert ops == {"k2": "U", "k3": "I"}
 
+
+
+def test_tied_web_versions_resolve_by_quantity_then_price(spark):
+    from retailake.operators.channels import latest_web_lines
+
+    noon, later = datetime(2024, 5, 1, 12), datetime(2024, 5, 1, 13)
+    rows = [("o1", "p1", later, noon, 2, 5.0, None, "c1", "pagado"),
+            ("o1", "p1", noon, noon, 3, None, None, "c1", "pagado"),
+            ("o1", "p1", noon, noon, 3, 1.0, None, "c1", "pagado"),
+            ("o1", "p1", later, noon, None, 9.0, 1.0, "c9", "pagado")]
+    df = spark.createDataFrame(rows, "order_id string, product_id string, created_at timestamp, updated_at timestamp, "
+                                     "quantity int, unit_price double, descuento double, customer_id string, estado string")
+    row = latest_web_lines(df).collect()
+    assert [(r["quantity"], r["unit_price"]) for r in row] == [(3, 1.0)]
+
+
+def test_change_log_takes_the_next_version(spark, sample_dir, scratch):
+    from retailake.plans import history as jobs
+
+    for _ in range(2):
+        jobs.correct_product_prices(spark, sample_dir, folder=scratch)
+    log = spark.read.parquet(scratch + "/cambios_productos")
+    first, second = sorted(r["version"] for r in log.select("version").distinct().collect())
+    assert second == first + 1
+
+
+def test_expired_rows_leave_no_amounts_behind(spark, sample_dir, scratch):
+    from retailake.plans import history as jobs
+
+    levels = jobs.apply_retention(spark, sample_dir, folder=scratch)
+    expired = levels.where("nivel = 'vencido'").select("transaction_id")
+    assert not expired.isEmpty()
+    for name in ("silver", "hot", "cold"):
+        assert spark.read.parquet(f"{scratch}/{name}").join(expired, "transaction_id", "left_semi").isEmpty()

@@ -43,13 +43,9 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, name):
     assert got == expected
 
 
-def test_merge_refuses_conflicting_versions_on_odd_rows(spark, data_root):
-    with pytest.raises(ValueError):
-        history.merge_web_orders(spark, os.path.join(data_root, "odd"))
-
-
-def test_merge_matches_reference_sql(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merge_matches_reference_sql(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     got = rows_of(history.merge_web_orders(spark, root))
     assert got == sql_rows(duck(root), history.MERGE_WEB_ORDERS_SQL)
 
