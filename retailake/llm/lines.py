@@ -1,13 +1,13 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is described by its character shingles: the ten characters from each
-word's start.  Shingle hashes are exploded once and aggregated by line, which
-merges equal lines and yields the MinHash values in compiled code.  Bands of
-three values form buckets.  Each line of a bucket is compared with the
-bucket's head, and in buckets that then still hold several components with up
-to four more members.  The comparisons grow in proportion to the lines: large
-groups of near copies do not expand into all their pairs, and their lines join
-through the heads of six bands.
+word's start.  Equal lines merge in the one shuffle that moves line texts; the
+shingle hashes of a line are exploded and aggregated behind it, which yields
+the MinHash values in compiled code.  Bands of three values form buckets.  Each
+line of a bucket is compared with the bucket's head, and in buckets that then
+still hold several components with up to four more members.  The comparisons
+grow in proportion to the lines: large groups of near copies do not expand into
+all their pairs, and their lines join through the heads of six bands.
 """
 
 from __future__ import annotations
@@ -45,25 +45,35 @@ def _shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """Band buckets with two or more lines: (band, node, head)."""
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Lines that share a bucket: (node, grams, buckets), a bucket being (band, head).
+
+    Spark shuffles the distinct lines once: by ``node``, for the signatures,
+    and reads the same shuffle again for the shingles of the lines found.
+    """
+    distinct = lines.groupBy("node").agg(F.first("line").alias("line"))
     random = Random(BANDS)
     value = F.hash("shingle")
     orders = [[value.bitwiseXOR(F.lit(random.getrandbits(31))) for _ in range(ROWS_PER_BAND)]
               for _ in range(BANDS)]
-    signature = (lines.select("node", F.explode(_shingles(F.col("line"))).alias("shingle"))
+    signature = (distinct.select("node", F.explode(_shingles(F.col("line"))).alias("shingle"))
                  .groupBy("node")
                  .agg(*[F.min(order).alias(f"m{i}_{j}") for i, band in enumerate(orders)
                         for j, order in enumerate(band)]))
     bands = [F.xxhash64(F.lit(i), *[f"m{i}_{j}" for j in range(ROWS_PER_BAND)]) for i in range(BANDS)]
-    entries = signature.select("node", F.explode(F.array(*bands)).alias("band"))
+    # A shuffle of its own keeps Spark from computing the signatures once for
+    # the heads and once for the members.
+    entries = (signature.select("node", F.array(*bands).alias("bands")).repartition(F.xxhash64("node"))
+               .select("node", F.explode("bands").alias("band")))
     # The head is the line whose hash is smallest under a mask of the band's
     # own, so a line meets different heads in different bands.
     mask = F.col("band")
     shared = (entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"),
                                           F.min(F.col("node").bitwiseXOR(mask)).alias("head"))
               .where("n > 1").select("band", F.col("head").bitwiseXOR(mask).alias("head")))
-    return entries.join(shared, "band")
+    buckets = entries.join(shared, "band").groupBy("node").agg(F.collect_list(F.struct("band", "head")).alias("buckets"))
+    grams = F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s)))
+    return distinct.join(buckets, "node").select("node", grams.alias("grams"), "buckets")
 
 
 def _similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
@@ -78,11 +88,8 @@ def _similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Components (node, component) of the distinct lines that have a near copy."""
-    buckets = _buckets(lines).checkpoint()
-    wanted = buckets.select("node").distinct()
-    grams = (lines.select("node", "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-             .select("node", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s))).alias("grams"))
-             .checkpoint())
+    grams = _candidates(lines).checkpoint()
+    buckets = grams.select("node", F.explode("buckets").alias("bucket")).select("node", "bucket.*")
     near = _similar(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), grams, similarity)
     groups = connected_components(near).checkpoint()
     placed = (buckets.join(groups, "node", "left")
