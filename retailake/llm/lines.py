@@ -60,14 +60,17 @@ def _candidates(lines: DataFrame) -> DataFrame:
                  .groupBy("node")
                  .agg(*[F.min(order).alias(f"m{i}_{j}") for i, band in enumerate(orders)
                         for j, order in enumerate(band)]))
-    bands = [F.xxhash64(F.lit(i), *[f"m{i}_{j}" for j in range(ROWS_PER_BAND)]) for i in range(BANDS)]
+    # 48 bits name a bucket: shorter rows to shuffle, and lines that share one by
+    # chance fail the comparison.
+    bands = [F.shiftrightunsigned(F.xxhash64(F.lit(i), *[f"m{i}_{j}" for j in range(ROWS_PER_BAND)]), 16)
+             for i in range(BANDS)]
     # A shuffle of its own keeps Spark from computing the signatures once for
     # the heads and once for the members.
     entries = (signature.select("node", F.array(*bands).alias("bands")).repartition(F.xxhash64("node"))
                .select("node", F.explode("bands").alias("band")))
     # The head is the line whose hash is smallest under a mask of the band's
     # own, so a line meets different heads in different bands.
-    mask = F.col("band")
+    mask = F.shiftleft("band", 16)
     shared = (entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"),
                                           F.min(F.col("node").bitwiseXOR(mask)).alias("head"))
               .where("n > 1").select("band", F.col("head").bitwiseXOR(mask).alias("head")))
