@@ -21,6 +21,8 @@ from retailake.llm.columns import add_columns
 SHINGLE_BYTES = 12
 FRACTION = 1 / 32
 LEAST = 8
+#: Rows whose texts are unpacked and compared together, to bound memory.
+ROWS_AT_ONCE = 500
 _LIMIT = np.uint64(int(2**64 * FRACTION))
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -84,8 +86,7 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str], near: dict[str, tup
         return [pa.array(values, pa.string() if fields[name] == "string" else pa.float64())
                 for name, values in out.items()]
 
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.struct(*texts).alias("texts"))
-    made = add_columns(packed, "texts", fields, compute)
+    made = add_columns(docs.select(F.struct(*docs.columns).alias("row")), "row", fields, compute, ROWS_AT_ONCE)
     return made.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in fields], *fields)
 
 
@@ -105,7 +106,7 @@ def with_next_text(docs: DataFrame, name: str = "next_text") -> DataFrame:
     keyed = docs.select(F.struct(*others).alias("row"), order.alias("at"), part.alias("part"), F.lit(0).alias("ahead"),
                         F.xxhash64("text").alias("tie"), "text")
     # Texts travel compressed: they are nearly all of the shuffle.
-    rows = add_columns(keyed, "text", {"packed": "binary"}, _compress).drop("text")
+    rows = add_columns(keyed, "text", {"text": "binary"}, _compress).withColumnRenamed("text", "packed")
     # One row per range.
     firsts = [tuple(r) for r in keyed.groupBy("part").agg(F.min("at")).orderBy("part").collect()]
     if not firsts:
@@ -118,14 +119,14 @@ def with_next_text(docs: DataFrame, name: str = "next_text") -> DataFrame:
     paired = (rows.select("row", "at", "part", "ahead", "tie", "packed").union(ahead)
               .withColumn("next", F.lead("packed").over(window)).where("ahead = 0")
               .select("row", F.struct("packed", "next").alias("packed")))
-    restored = add_columns(paired, "packed", {"text": "string", "next": "string"}, _decompress)
+    restored = add_columns(paired, "packed", {"text": "string", "next": "string"}, _decompress, ROWS_AT_ONCE)
     return restored.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c)
                              for c in docs.columns if c != name], F.col("next").alias(name))
 
 
 def _compress(texts: pa.Array) -> list[pa.Array]:
     squeeze = zstandard.ZstdCompressor(level=1).compress
-    return [pa.array([None if t is None else squeeze(t.encode()) for t in texts.to_pylist()], pa.binary())]
+    return [pa.array([squeeze(t.as_buffer()) if t.is_valid else None for t in texts], pa.binary())]
 
 
 def _decompress(pairs: pa.Array) -> list[pa.Array]:
