@@ -4,10 +4,11 @@ A line is described by its character shingles: the ten characters from each
 word's start.  Equal lines merge in the one shuffle that moves line texts; the
 shingle hashes of a line are exploded and aggregated behind it, which yields
 the MinHash values in compiled code.  Bands of three values form buckets.  Each
-line of a bucket is compared with the bucket's head, and in buckets that then
-still hold several components with up to four more members.  The comparisons
-grow in proportion to the lines: large groups of near copies do not expand into
-all their pairs, and their lines join through the heads of six bands.
+line of a bucket is compared with the bucket's head, which joins most near
+copies without expanding large groups into all their pairs.  In buckets that
+then still hold several components, every two lines of different components are
+compared.  A parity sketch of the shingle sets tells first which of these pairs
+can't be similar, so only the others need their texts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from retailake.llm.components import connected_components
 SHINGLE_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
-EXTRA_HEADS = 4
+SKETCH_LONGS = 8
 
 
 def _row_key() -> dict[str, Column]:
@@ -46,10 +47,10 @@ def _shingles(line: Column) -> Column:
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Lines that share a bucket: (node, grams, buckets), a bucket being (band, head).
+    """Lines that share a bucket: (node, line, buckets), a bucket being (band, head).
 
     Spark shuffles the distinct lines once: by ``node``, for the signatures,
-    and reads the same shuffle again for the shingles of the lines found.
+    and reads the same shuffle again for the texts of the lines found.
     """
     distinct = lines.groupBy("node").agg(F.first("line").alias("line"))
     random = Random(BANDS)
@@ -75,38 +76,79 @@ def _candidates(lines: DataFrame) -> DataFrame:
                                           F.min(F.col("node").bitwiseXOR(mask)).alias("head"))
               .where("n > 1").select("band", F.col("head").bitwiseXOR(mask).alias("head")))
     buckets = entries.join(shared, "band").groupBy("node").agg(F.collect_list(F.struct("band", "head")).alias("buckets"))
-    grams = F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s)))
-    return distinct.join(buckets, "node").select("node", grams.alias("grams"), "buckets")
+    return distinct.join(buckets, "node").select("node", "line", "buckets")
 
 
-def _similar(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+def _grams(line: Column) -> Column:
+    return F.transform(_shingles(line), lambda s: F.hash(s))
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """Size and parity sketch of each line's shingle set: (node, n, sketch).
+
+    Each shingle flips one bit.  The bits in which two sketches differ come
+    from shingles that only one of the lines has, so there are at least as many
+    such shingles as differing bits.
+    """
+    gram = F.col("gram")
+    bit = F.expr("shiftleft(1L, shiftrightunsigned(gram, 3) & 63)")
+    parts = [F.bit_xor(F.when(F.pmod(gram, F.lit(SKETCH_LONGS)) == i, bit).otherwise(F.lit(0).cast("long")))
+             for i in range(SKETCH_LONGS)]
+    return (lines.select("node", F.explode(F.array_distinct(_grams(F.col("line")))).alias("gram"))
+            .groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.array(*parts).alias("sketch")))
+
+
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the sketches of ``x`` and ``y`` leave room for the similarity; true for all similar pairs."""
+    apart = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
+                 for i in range(SKETCH_LONGS)), F.lit(0))
+    return apart * (1 + similarity) <= (1 - similarity) * (F.col(f"{x}.n") + F.col(f"{y}.n")) + 1e-6
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Of the pairs (a, b), those whose shingle sets reach the Jaccard similarity."""
-    left = grams.select(F.col("node").alias("a"), F.col("grams").alias("x"))
-    right = grams.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
+    known = F.struct("line", "n", "sketch")
+    left = lines.select(F.col("node").alias("a"), known.alias("x"))
+    right = lines.select(F.col("node").alias("b"), known.alias("y"))
+    both = F.size(F.array_intersect(_grams(F.col("x.line")), _grams(F.col("y.line"))))
     return (pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
             .join(left, "a").join(right, "b")
-            .where(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b"))
+            .where(_may_be_similar("x", "y", similarity)
+                   & (both * (1 + similarity) >= similarity * (F.col("x.n") + F.col("y.n")) - 1e-6))
+            .select("a", "b"))
+
+
+def _between_components(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of one bucket but different components that may be similar.
+
+    One line of such a pair lies outside the bucket's largest component, so
+    these lines meet all lines of the bucket, and a large component is never
+    paired with itself.
+    """
+    mixed = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                  F.count(F.lit(1)).alias("components"))
+             .where("components > 1").select("band", "largest"))
+    members = (placed.join(mixed, "band").join(sketches, "node")
+               .select("band", "largest", F.struct("node", "component", "n", "sketch").alias("x")))
+    outside = members.where("x.component <> largest").select("band", F.col("x").alias("y"))
+    new = (F.col("x.component") == F.col("largest")) | (F.col("x.component") < F.col("y.component"))
+    return (members.join(outside, "band")
+            .where((F.col("x.component") != F.col("y.component")) & new & _may_be_similar("x", "y", similarity))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Components (node, component) of the distinct lines that have a near copy."""
-    grams = _candidates(lines).checkpoint()
-    buckets = grams.select("node", F.explode("buckets").alias("bucket")).select("node", "bucket.*")
-    near = _similar(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), grams, similarity)
+    found = _candidates(lines).checkpoint()
+    sketches = _sketches(found).checkpoint()
+    texts = found.select("node", "line").join(sketches, "node")
+    buckets = found.select("node", F.explode("buckets").alias("bucket")).select("node", "bucket.*")
+    near = _similar(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), texts, similarity)
     groups = connected_components(near).checkpoint()
     placed = (buckets.join(groups, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")))
-    # Buckets that still hold several components: four more members, each drawn
-    # by a mask of its own, meet the lines of the other components.
-    random = Random(EXTRA_HEADS)
-    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(random.getrandbits(31))).alias("rank"), "node", "component"))
-             for _ in range(EXTRA_HEADS)]
-    heads = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.array_distinct(F.array(*drawn)).alias("heads"))
-             .where("low <> high").select("band", F.explode("heads").alias("head")))
-    missed = _similar(placed.join(heads, "band").where("component <> head.component")
-                      .select(F.col("node").alias("a"), F.col("head.node").alias("b")), grams, similarity)
+    missed = _similar(_between_components(placed, sketches, similarity), texts, similarity)
     # The components found so far stand for their links.
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missed))
 

@@ -87,6 +87,16 @@ def test_repeated_lines(docs, empty):
     assert {r.doc_id: r.n_removed for r in lines.line_report(docs).collect()}[8] == 1
 
 
+def test_similar_lines_far_from_the_first_of_their_bucket(spark):
+    # All lines share their beginning, but only the two of each pair are similar.
+    shared, rows = words(5, 51), []
+    for i in range(300):
+        line = f"{shared} {words(100 + i, 9)}"
+        rows += [(2 * i, line), (2 * i + 1, line + " end")]
+    got = lines.line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(300)}
+
+
 def test_bpe_round_trip(docs, empty):
     import tiktoken
     from retailake.llm.pretokens import PATTERN
