@@ -1,7 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line is described by its character shingles: the ten characters from each
-word's start.  Equal lines merge in the one shuffle that moves line texts; the
+Lines are compared by their character shingles: the ten characters from every
+position.  Signatures use fewer of them: those from each word's start and, in
+long words and text without spaces, from every position after the tenth
+character.  Equal lines merge in the one shuffle that moves line texts; the
 shingle hashes of a line are exploded and aggregated behind it, which yields
 the MinHash values in compiled code.  Bands of three values form buckets.  Each
 line of a bucket is compared with the bucket's head, which joins most near
@@ -41,8 +43,15 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("node", F.xxhash64("line")))
 
 
+def _signature_shingles(line: Column) -> Column:
+    blank = r"\x20\x09-\x0D"
+    pattern = rf"(?s)(?:^|[{blank}]+|(?<=[^{blank}]{{{SHINGLE_CHARS}}}))(?=(.{{1,{SHINGLE_CHARS}}}))"
+    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+
+
 def _shingles(line: Column) -> Column:
-    pattern = rf"(?s)(?:^|[\x20\x09-\x0D]+)(?=(.{{1,{SHINGLE_CHARS}}}))"
+    """The characters from every position; a shorter line is its own shingle."""
+    pattern = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|^.{{1,{SHINGLE_CHARS - 1}}}\z))"
     return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
 
@@ -57,7 +66,7 @@ def _candidates(lines: DataFrame) -> DataFrame:
     value = F.hash("shingle")
     orders = [[value.bitwiseXOR(F.lit(random.getrandbits(31))) for _ in range(ROWS_PER_BAND)]
               for _ in range(BANDS)]
-    signature = (distinct.select("node", F.explode(_shingles(F.col("line"))).alias("shingle"))
+    signature = (distinct.select("node", F.explode(_signature_shingles(F.col("line"))).alias("shingle"))
                  .groupBy("node")
                  .agg(*[F.min(order).alias(f"m{i}_{j}") for i, band in enumerate(orders)
                         for j, order in enumerate(band)]))

@@ -97,6 +97,16 @@ def test_similar_lines_far_from_the_first_of_their_bucket(spark):
     assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(300)}
 
 
+def test_lines_of_long_words(spark):
+    # Addresses and sentences made up for the test.
+    page = "https://www.example.org/news/2024/a-long-title-about-nothing-in-particular-{}.html"
+    rows = ["https://www.example.org/news/2024/spring", "https://www.example.net/shop/cart?item=1234567",
+            "今日は朝からとても良い天気なので公園へ散歩に行きました", "今日は朝からとても良い映画を三本も続けて見てしまった",
+            "Thintionble onwh.", "Thintionble$$$ onwh.", page.format(1), page.format(2)]
+    got = lines.line_report(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {7}
+
+
 def test_bpe_round_trip(docs, empty):
     import tiktoken
     from retailake.llm.pretokens import PATTERN
