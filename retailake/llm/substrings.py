@@ -3,7 +3,8 @@
 Every window of ``window`` consecutive words gets a Rabin-Karp hash.  Equal
 windows contain the same smallest hash of a few consecutive words, so windows
 travel through the shuffle under that hash, packed in runs of neighbours that
-share it.  There they are counted; windows counted twice or more come back as
+share it.  A slot that holds very many runs is split by bits of the window
+hashes, so that equal windows still meet.  There they are counted; windows counted twice or more come back as
 intervals, which merge into the words to remove.
 
 Runs that repeat within one input batch are recognised before the shuffle and
@@ -30,6 +31,11 @@ MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 ANCHOR_WORDS = 8
 WORDS_AT_ONCE = 400_000
+#: A slot is split into so many if one text in ``SAMPLED`` gives it ``CROWDED`` runs.
+PARTS = np.uint64(1024)
+SAMPLED = 64
+CROWDED = 100
+MOST_SPLIT = 10_000
 RUN_SCHEMA = "slot long, a long, b long, start int, stop int, seen int, hashes binary"
 
 
@@ -55,15 +61,15 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray, chosen: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Binary array holding, for each chosen run, its 32-bit window hashes."""
+    """Binary array holding, for each chosen run, its window hashes."""
     data = values[np.repeat(chosen, lengths)]
-    sizes = np.where(chosen, lengths, 0)[chosen] * 4
+    sizes = lengths[chosen] * values.itemsize
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _runs(words: np.ndarray, ends: np.ndarray, keys: np.ndarray, copies: np.ndarray,
-          window: int) -> Iterator[pa.RecordBatch]:
+          window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows for the reducers from the word hashes of several documents."""
     anchor = min(ANCHOR_WORDS, window)
     n = len(words)
@@ -83,7 +89,9 @@ def _runs(words: np.ndarray, ends: np.ndarray, keys: np.ndarray, copies: np.ndar
     at, document, lowest = at[inside], document[inside], lowest[inside]
     if not len(at):
         return
-    hashes = (_mix(span(at, at + window)) >> np.uint64(32)).astype(np.uint32)
+    hashes = _mix(span(at, at + window))
+    if len(crowded):
+        lowest = np.where(np.isin(lowest, crowded), _mix(lowest + hashes % PARTS + np.uint64(1)), lowest)
     new = np.concatenate([[True], (lowest[1:] != lowest[:-1]) | (document[1:] != document[:-1])])
     first = np.flatnonzero(new)
     last = np.concatenate([first[1:], [len(at)]]) - 1
@@ -115,7 +123,7 @@ def _runs(words: np.ndarray, ends: np.ndarray, keys: np.ndarray, copies: np.ndar
             names=["slot", "a", "b", "start", "stop", "seen", "hashes"])
 
 
-def _emit_runs(window: int):
+def _emit_runs(window: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Equal texts are hashed once, with the number of their copies.
@@ -133,10 +141,12 @@ def _emit_runs(window: int):
                 keys.append((key["a"], key["b"]))
                 copies.append(count)
                 if total >= WORDS_AT_ONCE:
-                    yield from _runs(np.concatenate(hashes), np.array(ends), np.array(keys), np.array(copies), window)
+                    yield from _runs(np.concatenate(hashes), np.array(ends), np.array(keys), np.array(copies), window,
+                                     crowded)
                     hashes, ends, keys, copies, total = [], [], [], [], 0
             if total:
-                yield from _runs(np.concatenate(hashes), np.array(ends), np.array(keys), np.array(copies), window)
+                yield from _runs(np.concatenate(hashes), np.array(ends), np.array(keys), np.array(copies), window,
+                                 crowded)
     return run
 
 
@@ -147,10 +157,10 @@ def _count(rows: pa.Table) -> pa.RecordBatch:
     blobs = rows.column("hashes").combine_chunks()
     asked = np.flatnonzero(seen > 0)
     lengths = (stop - start + 1)[asked]
-    values = np.frombuffer(b"".join(blobs.take(pa.array(asked)).to_pylist()), np.uint32)
+    values = np.frombuffer(b"".join(blobs.take(pa.array(asked)).to_pylist()), np.uint64)
     owner = np.repeat(asked, lengths)
     slot = _mix(slots.view(np.uint64))[owner]
-    _, group = np.unique(slot + _mix(values.astype(np.uint64) + np.uint64(1)), return_inverse=True)
+    _, group = np.unique(slot + _mix(values + np.uint64(1)), return_inverse=True)
     again = np.bincount(group, weights=seen[owner])[group] >= 2 if len(group) else np.zeros(0, bool)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     hit = np.flatnonzero(again)
@@ -203,11 +213,24 @@ def _cut(window: int):
     return compute
 
 
+def _all_runs(docs: DataFrame, window: int) -> DataFrame:
+    """Runs of all texts, with crowded slots split.
+
+    A sample of the texts shows which slots are crowded.  It decides only how
+    the work is dealt out, not what counts as repeated.
+    """
+    texts = docs.select("text", text_key(F.col("text")).alias("key"))
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    slots = (sample.mapInArrow(_emit_runs(window, np.zeros(0, np.uint64)), RUN_SCHEMA).where("seen > 0")
+             .groupBy("slot").count().where(F.col("count") >= CROWDED)
+             .orderBy(F.desc("count")).limit(MOST_SPLIT).collect())
+    crowded = np.array([r.slot for r in slots], np.int64).view(np.uint64)
+    return texts.mapInArrow(_emit_runs(window, crowded), RUN_SCHEMA)
+
+
 def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     """Window starts that are repeated: (a, b) name the text, spans its intervals."""
-    runs = (docs.select("text", text_key(F.col("text")).alias("key"))
-            .mapInArrow(_emit_runs(window), RUN_SCHEMA)
-            .repartition("slot").sortWithinPartitions("slot"))
+    runs = _all_runs(docs, window).repartition("slot").sortWithinPartitions("slot")
     return (runs.mapInArrow(_count_runs, "a long, b long, start long, stop long")
             .groupBy("a", "b")
             .agg(F.collect_set(F.shiftleft("start", 32).bitwiseOR(F.col("stop"))).alias("spans")))

@@ -52,6 +52,14 @@ def test_repeated_passages(docs, empty):
     assert substrings.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_around_a_common_one(spark):
+    shared = words(6, 8)
+    docs = spark.range(400_000).selectExpr("id doc_id", f"concat('{shared} w', if(id < 10, id div 2, id)) text")
+    found = substrings.remove_repeated_passages(docs, 9).where("n_removed > 0").collect()
+    assert {r.doc_id for r in found} == set(range(10))
+    assert substrings._all_runs(docs, 9).groupBy("slot").count().where("count > 5000").count() == 0
+
+
 def test_simhash_groups(docs, empty):
     rows = simhash.near_duplicate_groups(docs).collect()
     prints = [(r[0], simhash.fingerprint(r[1])) for r in odd_rows()]
