@@ -195,7 +195,8 @@ def learn(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS, le
                 .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("words"))
                 .where((F.col("words") >= 4) & candidate).collect())
     stems = _choose(_telling(families, base, total.words * len(STEMS)))
-    lexicon = Lexicon([w for w in sorted(words) if not w.startswith(tuple(stems))], stems)
+    # Words that a stem covers stay listed: stems match exactly, only words match when misspelled.
+    lexicon = Lexicon(sorted(words), stems)
     cases = (with_case(known, lexicon).groupBy("case")
              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect())
     counts = {r["case"]: (r.bad, r.good) for r in cases}

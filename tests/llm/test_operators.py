@@ -227,6 +227,15 @@ def test_toxicity_is_learned(spark, docs):
     assert toxicity.score(docs, lexicon).where("score between 0 and 1").count() == len(odd_rows())
 
 
+def test_misspelled_beginning_of_a_family(spark):
+    # Invented insults that share their beginning mark every second text as toxic.
+    family = ["zorgon", "zorgons", "zorgonic", "zorgonism"]
+    rows = [(i, words(i, 20) + (f" {family[i // 2 % 4]} " + words(-i, 5) if i % 2 == 0 else ""), int(i % 2 == 0)) for i in range(1, 300)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn(made, made.select("doc_id", "toxic"))
+    assert lexicon.stems and [lexicon.match(w) for w in ("zorgonish", "zorjon", "zrgonic")] == [2, 1, 1]
+
+
 def test_token_rollup(spark, scratch):
     folder = f"{scratch}/rollup"
     schema = "source string, lang string, tokenizer string, op string, n_tokens long, old_tokens long"
