@@ -5,7 +5,9 @@ elements.  Each line's density is its number of characters over its number of
 tags.  The densities are smoothed with a Gaussian kernel, and lines above a
 threshold form the content region; the short lines between them, such as
 headings, belong to it.  Elements that never hold the article (navigation,
-scripts, forms, adverts, comments ...) are left out first.
+scripts, forms ...) are left out first.  Names that suggest adverts, notices or
+comments lower the density of the lines inside, so such lines stay only where
+they are as dense as the article.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ MARKS = frozenset("""ad ads advert advertisement advertising banner sponsor spon
     menu breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent notice popup modal
     newsletter subscribe signup comment comments disqus respond related recommended share sharing social widget
     pagination pager complementary contentinfo search toolbar""".split())
-#: Elements around the article, which a mark does not exclude.
+#: Elements around the article, whose marks say nothing about their lines.
 AROUND = frozenset(("main", "body", "html"))
+#: What is left of the density below a name that is a mark ("sidebar") or has one in it ("has-sidebar").
+MARKED, PARTLY_MARKED = 0.1, 0.5
+#: Marked blocks outside articles are left out if shorter than this and mostly links.
+SHORT = 100
 #: An open paragraph ends where one of these begins.
 CLOSED_BY = {"p": frozenset("""address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6
     header hr main nav ol p pre section table ul""".split()),
@@ -44,11 +50,15 @@ CLOSED_BY = {"p": frozenset("""address article aside blockquote div dl fieldset
 class _Lines(HTMLParser):
     """Collects (text, number of tags) per block; skips what is left out."""
 
-    def __init__(self, heed_marks: bool = True) -> None:
+    def __init__(self, heed_hidden: bool = True) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
         self.article: list[int] = []  # number of the article that a line is in, or 0
-        self._heed_marks = heed_marks
+        self.weight: list[float] = []  # what the marks around a line leave of its density
+        self._heed_hidden = heed_hidden
+        self._weights = [1.0]
+        self._links = 0
+        self._linked = 0
         self._number = 0
         self._parts: list[str] = []
         self._tags = 0
@@ -58,15 +68,20 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
-        if text:
+        weight = self._weights[-1]
+        links = weight < 1 and not self._articles and len(text) < SHORT and 2 * self._linked > len(text)
+        if text and not links:
             self.lines.append((text, self._tags))
             self.article.append(self._number if self._articles else 0)
-        self._parts, self._tags = [], 0
+            self.weight.append(weight)
+        self._parts, self._tags, self._linked = [], 0, 0
 
     def _pop(self) -> None:
         tag, skipped = self._open.pop()
         self._skipping -= skipped
         self._articles -= tag == "article"
+        self._links -= tag == "a"
+        self._weights.pop()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -87,11 +102,19 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        marks = {w for name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (given.get(name) or "").lower())}
         skipped = tag in LEFT_OUT and not (tag == "header" and self._articles) or (
-            self._heed_marks and tag not in AROUND and (bool(marks & MARKS) or "hidden" in given))
+            self._heed_hidden and tag not in AROUND and "hidden" in given)
         self._open.append((tag, skipped))
         self._skipping += skipped
+        self._links += tag == "a"
+        names = " ".join(given.get(name) or "" for name in ("class", "id", "role")).lower()
+        weight = 1.0
+        if tag not in AROUND and names.strip():
+            if MARKS & set(names.split()):
+                weight = MARKED
+            elif MARKS & set(re.split(r"[^a-z]+", names)):
+                weight = PARTLY_MARKED
+        self._weights.append(min(weight, self._weights[-1]))
         if tag == "article":
             self._number += not self._articles
             self._articles += 1
@@ -113,6 +136,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._skipping:
             self._parts.append(data)
+            if self._links:
+                self._linked += len(data.strip())
 
 
 def smooth(values: list[float], sigma: float = 1.0) -> list[float]:
@@ -131,11 +156,13 @@ def main_text(html: str | None, share: float = 0.2) -> str:
     """The article of a page, its blocks joined by blank lines.
 
     The region spans the lines whose smoothed density reaches ``share`` of the
-    mean density.  If most of its text lies in an ``article`` element, the
-    region is that element.  Empty if the page has no text.
+    mean density.  If most of its text lies in ``article`` elements, the region
+    is all of these elements that hold such a line.  Marked lines of the region
+    must reach the density themselves, unless the marks are around all of it.
+    Empty if the page has no text.
     """
-    for heed_marks in (True, False):  # a mark on an outer element may hide all
-        page = _Lines(heed_marks)
+    for heed_hidden in (True, False):  # an outer element may be hidden until scripts run
+        page = _Lines(heed_hidden)
         page.feed(html or "")
         page.close()
         page.end_line()
@@ -145,15 +172,17 @@ def main_text(html: str | None, share: float = 0.2) -> str:
         return ""
     texts = [text for text, _ in page.lines]
     density = smooth([len(text) / max(1, tags) for text, tags in page.lines])
+    density = [d * weight for d, weight in zip(density, page.weight)]
     limit = share * sum(density) / len(density)
     chosen = [i for i, d in enumerate(density) if d >= limit]
-    weight: dict[int, int] = {}
-    for i in chosen:
-        weight[page.article[i]] = weight.get(page.article[i], 0) + len(texts[i])
-    best = max(weight, key=weight.__getitem__)
-    if best:
-        return "\n\n".join(t for t, number in zip(texts, page.article) if number == best)
-    return "\n\n".join(texts[chosen[0]:chosen[-1] + 1])
+    weight = {i: len(texts[i]) * page.weight[i] for i in chosen}
+    if 2 * sum(w for i, w in weight.items() if page.article[i]) >= sum(weight.values()):
+        articles = {page.article[i] for i in chosen} - {0}
+        region = [i for i, number in enumerate(page.article) if number in articles]
+    else:
+        region = list(range(chosen[0], chosen[-1] + 1))
+    usual = max(page.weight[i] for i in region)
+    return "\n\n".join(texts[i] for i in region if page.weight[i] == usual or density[i] >= limit)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

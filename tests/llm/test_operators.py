@@ -193,6 +193,17 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_page_text_below_names_that_suggest_extras():
+    story = "A long paragraph of the story itself, with all that belongs to it."
+    page = f"""<p>stray</p><div class="content has-sidebar"><article><div class="entry-header"><h1>Title</h1></div>
+      <p>{story}</p><section id="related-work"><h2 id="search-results">Found</h2><p>{story} Again.</p></section></article>
+      <article><p>{story} Second.</p></article></div><div class="share"><a href="/">Share this</a></div>"""
+    text = html_text.main_text(page).split("\n\n")
+    assert text == ["Title", story, "Found", f"{story} Again.", f"{story} Second."]
+    wrapped = f'<p>stray</p><div class="sidebar"><p>{story}</p><p>{story}</p></div>'
+    assert html_text.main_text(wrapped).count(story) == 2
+
+
 def test_fingerprints(docs, empty):
     paired = sketches.with_next_text(docs.where("doc_id is not null").dropDuplicates(["doc_id"]))
     following = {r.doc_id: r.next_text for r in paired.collect()}
