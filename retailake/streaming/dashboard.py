@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,34 @@ def realtime_sales(stream: DataFrame, size: str = "1 minute", delay: str = "2 mi
         "clientes_unicos")
 
 
+def late_rows(rows: DataFrame, size: str = "1 minute", delay: str = "2 minutes") -> DataFrame:
+    """What :func:`realtime_sales` drops if it fires every minute, from landed rows.
+
+    ``rows`` has ``received_at`` and ``fecha_hora``.  A row is dropped if its
+    window ended by the watermark: the greatest event time of all earlier
+    triggers less ``delay``.  Returns one row per minute with arrivals: lote
+    (minutes since 1970), filas_entrada, filas_descartadas and marca_de_agua,
+    which is NULL in the first trigger.
+    """
+    minute = F.floor(F.unix_seconds("received_at") / 60)
+    keyed = rows.select(minute.alias("lote"), F.floor(minute / 1440).alias("_dia"), "fecha_hora",
+                        F.window("fecha_hora", size)["end"].alias("_fin"))
+    counts = keyed.groupBy("_dia", "lote", "_fin").agg(F.count(F.lit(1)).alias("_n"), F.max("fecha_hora").alias("_max"))
+    triggers = counts.groupBy("_dia", "lote").agg(F.max("_max").alias("_max"))
+    # Maxima run within each day; those of earlier days come from one row a day.
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = (triggers.groupBy("_dia").agg(F.max("_max").alias("_max"))
+            .select("_dia", F.max("_max").over(before.orderBy("_dia")).alias("_antes")))
+    today = F.max("_max").over(before.partitionBy("_dia").orderBy("lote"))
+    marks = (triggers.withColumn("_hoy", today).join(days, "_dia")
+             .select("lote", (F.greatest("_hoy", "_antes") - F.expr(f"interval {delay}")).alias("_marca")))
+    late = F.when(F.col("_fin") <= F.col("_marca"), F.col("_n")).otherwise(0)
+    return (counts.join(marks, "lote").groupBy("lote", "_marca")
+            .agg(F.sum("_n").alias("filas_entrada"), F.sum(late).alias("filas_descartadas"))
+            .select("lote", "filas_entrada", "filas_descartadas",
+                    F.date_format("_marca", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("marca_de_agua")))
+
+
 def realtime_customers_approx(stream: DataFrame, size: str = "1 minute", delay: str = "2 minutes",
                               rsd: float = 0.01) -> DataFrame:
     """As :func:`realtime_sales`, with a HyperLogLog++ estimate of distinct

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from retailake.plans import live
 from retailake.streaming import dashboard, io
 
 SCHEMA = ("transaction_id string, fecha_hora timestamp, fecha date, canal string, "
@@ -97,6 +98,26 @@ def test_running_totals_survive_restart(spark, scratch):
     assert got == {(date(2024, 3, 1), "POS"): (60.0, 6), (date(2024, 3, 1), "WEB"): (10.0, 1)}
 
 
+def test_late_rows_are_counted_by_minute_of_arrival(spark):
+    def at(minutes, seconds=0):
+        return T + timedelta(minutes=minutes, seconds=seconds)
+    rows = [(at(0), at(0)), (at(5, 10), at(5)), (at(5, 20), at(0)),  # same trigger: not late yet
+            (at(6), at(3)), (at(6), at(2, 59)), (at(6), at(1)),      # watermark 12:03
+            (at(1440), at(2)), (at(1440), at(1440)), (at(1441), at(1430))]
+    got = dashboard.late_rows(spark.createDataFrame(rows, "received_at timestamp, fecha_hora timestamp")).orderBy("lote").collect()
+    assert [(r["filas_entrada"], r["filas_descartadas"]) for r in got] == [(1, 0), (2, 0), (3, 2), (2, 1), (1, 1)]
+
+
+def test_late_row_report_finds_late_purchases(spark, scratch):
+    # Purchases made up for the test: (minute of arrival, minute of the event).
+    rows = [(i, T + timedelta(minutes=arrived), '{"event_type":"purchase","timestamp":"2024-03-01T12:%02d:00Z"}' % made)
+            for i, (arrived, made) in enumerate([(0, 0), (10, 10), (11, 2), (12, 9), (13, 13)])]
+    (spark.createDataFrame(rows, "offset long, received_at timestamp, payload string")
+     .write.parquet(scratch + "/eventos_app.parquet"))
+    report = live.late_row_report(spark, scratch)
+    assert report.agg(F.sum("filas_entrada"), F.sum("filas_descartadas")).first()[:] == (5, 1)
+
+
 def test_progress_log_keeps_every_trigger(spark, scratch):
     df = spark.createDataFrame(_rows(), SCHEMA)
     src = scratch + "/src"
