@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailake.llm.bpe import decode, encode
@@ -53,12 +53,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the documents by source and language, from a committed rollup."""
-    docs = _table(spark, folder, "documents").select("source", "lang", "text")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = count_tokens(docs, path, "byte_bpe_50k").drop("text").withColumn("op", F.lit("insert"))
+    """Token totals of the documents by source and language, from a committed rollup.
+
+    The first load has half the text of a quarter of the documents, and another
+    quarter without language.  A batch of corrections, committed twice as after
+    an interruption, revises the former and moves the latter to their language.
+    """
+    path, version = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "byte_bpe_50k"
+    part = F.pmod(F.xxhash64("text"), F.lit(4))
+    half = F.when(part == 0, F.expr("left(text, length(text) div 2)"))
+    docs = _table(spark, folder, "documents").select("source", "lang", "text", part.alias("part"), half.alias("half"))
+    final = count_tokens(docs, path, version).drop("text").withColumnsRenamed({"n_tokens": "final", "half": "text"})
+    counted = count_tokens(final, path, version).drop("text").withColumnRenamed("n_tokens", "early").checkpoint()
+
+    def changes(rows: DataFrame, op: str, lang: Column, tokens: Column) -> DataFrame:
+        return rows.select("source", lang.alias("lang"), "tokenizer", F.lit(op).alias("op"),
+                           tokens.alias("n_tokens"), F.col("early").alias("old_tokens"))
+
+    halved, unsorted = F.col("part") == 0, F.col("part") == 1
+    lang, tokens, unknown = F.col("lang"), F.col("final"), F.lit(None).cast("string")
+    first = changes(counted, "insert", F.when(unsorted, unknown).otherwise(lang),
+                    F.when(halved, F.col("early")).otherwise(tokens))
+    corrections = (changes(counted.where(halved), "revise", lang, tokens)
+                   .union(changes(counted.where(unsorted), "delete", unknown, tokens))
+                   .union(changes(counted.where(unsorted), "insert", lang, tokens)))
     rollup = run_folder(spark, "token-rollup")
-    commit_batch(counted, rollup, "first-load")
+    for batch, rows in (("first-load", first), ("corrections", corrections), ("corrections", corrections)):
+        commit_batch(rows, rollup, batch)
     return totals(spark, rollup)
 
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from retailake.llm import bpe, html_text, lines, packing, quality_rules, simhash, sketches, substrings, token_rollup, toxicity
+from retailake.llm import bpe, html_text, lines, packing, quality_rules, queries, simhash, sketches, substrings, token_rollup, toxicity
 
 SCHEMA = "doc_id long, text string, source string, row string, node long, a string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -258,3 +258,20 @@ def test_token_rollup(spark, scratch):
     assert {tuple(r) for r in token_rollup.totals(spark, folder).collect()} == {("s", "en", "v1", 1, 8), (None, "de", "v1", 1, 0)}
     with pytest.raises(Exception, match="unknown change"):
         token_rollup.commit_batch(first.replace("insert", "merge"), folder, "3")
+
+
+def test_token_totals_come_from_all_kinds_of_changes(docs, spark, scratch, monkeypatch):
+    made = docs.selectExpr("source", "if(doc_id % 2 = 0, 'en', 'de') lang", "text")
+    more = spark.createDataFrame([("s1", "en", words(i, 9)) for i in range(40)], made.schema)
+    made.union(more).write.parquet(f"{scratch}/documents.parquet")
+    committed = []
+
+    def commit(changes, folder, batch):
+        committed.append((batch, {r.op for r in changes.select("op").distinct().collect()}))
+        token_rollup.commit_batch(changes, folder, batch)
+    monkeypatch.setattr(queries, "commit_batch", commit)
+    got = {tuple(r) for r in queries.token_totals(spark, scratch).collect()}
+    assert committed[1:] == [("corrections", {"insert", "delete", "revise"})] * 2
+    counted = token_rollup.count_tokens(made.union(more), TOKENIZER, "byte_bpe_50k")
+    assert got == {tuple(r) for r in counted.groupBy("source", "lang", "tokenizer").agg({"*": "count", "n_tokens": "sum"})
+                   .select("source", "lang", "tokenizer", "count(1)", "sum(n_tokens)").collect()}
