@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from retailake.llm.sketches import add_fingerprints, half_replaced, with_next_te
 from retailake.llm.substrings import remove_repeated_passages
 from retailake.llm.token_rollup import commit_batch, count_tokens, totals
 from retailake.llm.toxicity import learn, score
+from retailake.llm.warc import read_archives, write_archives
 from retailake.session import run_folder
 
 
@@ -122,3 +124,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 1024 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), length=1024)
+
+
+def archived_pages(spark: SparkSession, folder: str, at: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Each web page as its record in WARC archives, written and read back."""
+    archives = run_folder(spark, "warc")
+    write_archives(_table(spark, folder, "pages"), archives, at)
+    return read_archives(spark, archives).where("last").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
