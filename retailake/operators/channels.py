@@ -15,6 +15,8 @@ every rerun.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +123,10 @@ def web_sales(orders: DataFrame) -> DataFrame:
         pack_metadata(order_id=F.col("order_id")).alias("metadata"))
 
 
-def app_sales(events: DataFrame) -> DataFrame:
-    """Parsed app events -> purchases in the unified shape, one per event id."""
+def app_sales(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed app events -> purchases in the unified shape, one per event id.
+
+    ``keep`` names event columns to carry along."""
     from retailake.sources.app_events import first_delivery
 
     purchases = first_delivery(events.where(~F.col("corrupto")
@@ -141,7 +145,7 @@ def app_sales(events: DataFrame) -> DataFrame:
         _zero().alias("descuento"),
         F.lit("completado").alias("estado"),
         pack_metadata(event_id=F.col("event_id"), session_id=F.col("session_id"),
-                      ciudad=F.col("ciudad")).alias("metadata"))
+                      ciudad=F.col("ciudad")).alias("metadata"), *keep)
 
 
 def natural_keys(pos_landed: DataFrame, web_orders: DataFrame, app_events: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from retailake.plans.basic import DEFAULT_AT
 from retailake.plans.omnichannel import (CONSOLIDATED_SILVER_CTE, PRODUCT_MASTER_CTE,
                                          consolidated_silver, products)
 from retailake.session import run_folder
-from retailake.sources import sinks
+from retailake.sources import catalog, sinks
 from retailake.sources.tables import read_raw
 
 #: Parameters of the sample runs.
@@ -160,26 +160,24 @@ def forget_customers(spark: SparkSession, root: str, clientes=FORGOTTEN,
 
 def apply_retention(spark: SparkSession, root: str, as_of: date = RETENTION_AS_OF,
                     cold_days: int = 90, keep_days: int = 365,
-                    folder: str | None = None) -> DataFrame:
+                    folder: str | None = None, database: str | None = None) -> DataFrame:
     """Tier Silver rows into hot, cold and expired.
 
-    The hot and cold tiers go to their own folders, and the expired day
-    partitions of Silver (written by day in this run) are emptied.  Of expired
-    rows only the report's id, day and channel remain.
+    The hot and cold tiers go to their own folders, and the expired days of the
+    Silver table are dropped with their files.  Of expired rows only the
+    report's id, day and channel remain.
     """
     folder = folder or run_folder(spark, "retencion")
-    silver_path = f"{folder}/silver"
-    sinks.overwrite_path(consolidated_silver(spark, root), silver_path, by=["fecha"])
-    silver = spark.read.parquet(silver_path)
-    tiered = history.apply_retention(silver, as_of, cold_days, keep_days)
+    table = f"{catalog.open_database(spark, database)}.silver_ventas"
+    sinks.overwrite_table(consolidated_silver(spark, root), table, ["fecha"])
+    tiered = history.apply_retention(spark.table(table), as_of, cold_days, keep_days)
     report = sinks.materialize(spark, tiered.select("transaction_id", "fecha", "canal", "nivel"),
                                f"{folder}/niveles")
     for tier, name in (("caliente", "hot"), ("frio", "cold")):
         sinks.overwrite_partitions(tiered.where(F.col("nivel") == tier).drop("nivel"),
                                    f"{folder}/{name}", ["fecha"])
-    expired = F.datediff(F.lit(as_of), F.col("fecha")) >= keep_days
-    silver.where(F.lit(False)).write.partitionBy("fecha").parquet(f"{folder}/_expired")
-    sinks.replace_partitions(spark, f"{folder}/_expired", silver_path, ["fecha"], expired)
+    expired = catalog.partition_keys(tiered.where(F.col("nivel") == "vencido"), ["fecha"])
+    catalog.drop_partitions(spark, table, ["fecha"], expired)
     return report
 
 

@@ -42,9 +42,11 @@ def append_partitioned(df: DataFrame, path: str, by: Sequence[str] = (),
 
 
 def overwrite_table(df: DataFrame, name: str, by: Sequence[str] = ()) -> None:
-    """Replace a catalog table (static overwrite of the whole table)."""
-    (_cluster_by_partition(df, by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(*by).saveAsTable(name))
+    """Replace a catalog table as a whole.
+
+    The writer gets no options: the table would keep them for later inserts.
+    """
+    _cluster_by_partition(df, by).write.mode("overwrite").partitionBy(*by).saveAsTable(name)
 
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet",
