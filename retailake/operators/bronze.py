@@ -31,17 +31,23 @@ def batch_id(at: datetime, source: str, files: Sequence[str] = ()) -> str:
 
 
 def land_bronze(df: DataFrame, path: str, at: datetime,
-                source: str = "csv_upload") -> None:
+                source: str = "csv_upload", batch: str | None = None) -> None:
     """Append a batch to Bronze, partitioned by ingest day and batch.
 
+    A batch is known by ``batch`` or else by its input files; rows that come
+    from no file need a name, or two of them could not be told apart.
+
     The batch partition is written with dynamic overwrite, so running the
     same batch again replaces its own files and leaves every other batch
     untouched: the batch is recorded once.  No shuffle: each input task
     writes its own file.
     """
+    files = [batch] if batch is not None else df.inputFiles()
+    if not files:
+        raise ValueError("a batch without input files needs a name")
     out = (stamp_ingest(df, at, source)
            .withColumn("ingest_date", business_day(F.col("ingested_at")))
-           .withColumn("batch_id", F.lit(batch_id(at, source, df.inputFiles()))))
+           .withColumn("batch_id", F.lit(batch_id(at, source, files))))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date", "batch_id").parquet(path))
 

@@ -151,11 +151,11 @@ def app_sales(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def natural_keys(pos_landed: DataFrame, web_orders: DataFrame, app_events: DataFrame) -> DataFrame:
     """(canal, k0, k1, k2): the natural key of every received row.
 
-    POS: file, line content and occurrence number within its read; WEB:
+    POS: file, trimmed line content and occurrence number within its read; WEB:
     order and product of every pulled row; APP: event id of purchase events
     with a JSON payload (rows without id left out).
     """
-    counted = pos_line_counts(pos_landed)
+    counted = pos_line_counts(pos_landed.withColumns({c: F.trim(c) for c in pos_source.SHARED_FIELDS}))
     pos_keys = (counted.select("archivo", F.to_json(F.struct(*pos_source.SHARED_FIELDS)).alias("k1"),
                                F.explode(F.sequence(F.lit(1), F.col("copias"))).alias("k2"))
                 .select(F.lit("POS").alias("canal"), F.col("archivo").alias("k0"), "k1",

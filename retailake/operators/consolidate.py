@@ -46,9 +46,15 @@ def enrich_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def enrich_customer(sales: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the member's latest segment; guests and non-members keep NULL."""
-    dim = members.select("cliente_id", F.col("segmento").alias("segmento_cliente"))
-    return sales.join(bounded_broadcast(dim), "cliente_id", "left")
+    """Add the member's latest segment; guests and non-members keep NULL.
+
+    Sales without a customer get join keys of their own, which match nobody, so
+    that they spread over all tasks if the members are too many to broadcast.
+    """
+    dim = members.select(F.col("cliente_id").alias("_miembro"), F.col("segmento").alias("segmento_cliente"))
+    nobody = F.concat(F.lit("\0"), F.xxhash64("transaction_id").cast("string"))
+    return (sales.withColumn("_miembro", F.coalesce("cliente_id", nobody))
+            .join(bounded_broadcast(dim), "_miembro", "left").drop("_miembro"))
 
 
 def consolidate(valid: DataFrame, products: DataFrame, stores: DataFrame,

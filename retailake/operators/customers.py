@@ -183,15 +183,15 @@ def customer_profile(members: DataFrame, rfm_df: DataFrame, segments: DataFrame)
     """One row per member: current segment and region, RFM values, RFM
     segment and lifetime value (NULL without completed sales).
 
-    Fails when a member has several differing rows at its latest instant.
+    Fails when a member has several rows at its latest instant that differ in
+    any column, as received.
     """
-    latest = (latest_member_rows(members)
-              .select("cliente_id", F.lower(F.trim("segmento")).alias("segmento"), "region")
-              .distinct())
+    latest = latest_member_rows(members).distinct()
     conflicts = latest.groupBy("cliente_id").count().where(F.col("count") > 1)
     if conflicts.limit(1).count() > 0:
         raise ValueError("members with conflicting rows at their latest update")
-    return (latest.join(rfm_df, "cliente_id", "left")
+    return (latest.select("cliente_id", F.lower(F.trim("segmento")).alias("segmento"), "region")
+            .join(rfm_df, "cliente_id", "left")
             .join(segments.select("cliente_id", "segmento_rfm", "valor_lifetime"),
                   "cliente_id", "left")
             .select("cliente_id", "segmento", "region", "recency", "frequency", "monetary",

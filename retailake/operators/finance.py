@@ -23,6 +23,12 @@ def enrich_inner(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
                     "nombre", "categoria", "marca", "region", "tamano"))
 
 
+def _returned(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The sale rows that some return names; few beside all sales."""
+    named = returns.select("transaction_id").distinct()
+    return sales.join(bounded_broadcast(named), "transaction_id", "left_semi")
+
+
 def category_pnl(sales: DataFrame, products: DataFrame, returns: DataFrame,
                  expenses: DataFrame) -> DataFrame:
     """Monthly P&L per category: sales, returns, cost, expenses and margins.
@@ -38,12 +44,12 @@ def category_pnl(sales: DataFrame, products: DataFrame, returns: DataFrame,
                        F.sum(F.col("cantidad").cast("decimal(10,0)") * F.col("costo_unitario"))
                        .alias("costo")))
     # Category of a returned sale: that of its sale rows, if they agree.
-    sale_category = (sold.groupBy("transaction_id")
+    unique_returns = returns.dropDuplicates(["devolucion_id"])
+    sale_category = (_returned(sold, unique_returns).groupBy("transaction_id")
                      .agg(F.count_distinct("producto_id").alias("_np"),
                           F.first("categoria", ignorenulls=True).alias("_cat"))
                      .select("transaction_id",
                              F.when(F.col("_np") == 1, F.col("_cat")).alias("categoria")))
-    unique_returns = returns.dropDuplicates(["devolucion_id"])
     returns_part = (unique_returns.join(sale_category, "transaction_id", "left")
                     .groupBy(F.trunc("fecha", "month").alias("mes"), "categoria")
                     .agg(F.sum("monto").alias("devoluciones")))
@@ -74,14 +80,15 @@ def return_rate(sales: DataFrame, returns: DataFrame) -> DataFrame:
     of the sale and returns in the month of the return.  Both sides are
     aggregated to (product, month) before they meet.
     """
-    sale_product = (sales.groupBy("transaction_id")
+    unique_returns = returns.dropDuplicates(["devolucion_id"])
+    sale_product = (_returned(sales, unique_returns).groupBy("transaction_id")
                     .agg(F.count_distinct("producto_id").alias("_np"),
                          F.min("producto_id").alias("_p"))
                     .where(F.col("_np") == 1)
                     .select("transaction_id", F.col("_p").alias("producto_id")))
     sold = (sales.groupBy("producto_id", F.trunc("fecha", "month").alias("mes"))
             .agg(F.sum("cantidad").alias("unidades_vendidas"), F.sum("monto").alias("_ventas")))
-    returned = (returns.dropDuplicates(["devolucion_id"]).join(sale_product, "transaction_id")
+    returned = (unique_returns.join(sale_product, "transaction_id")
                 .groupBy("producto_id", F.trunc("fecha", "month").alias("mes"))
                 .agg(F.sum("cantidad").alias("unidades_devueltas"), F.sum("monto").alias("_devuelto")))
     joined = sold.join(returned, ["producto_id", "mes"], "full_outer")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailake.operators.dimensions import bounded_broadcast
@@ -72,11 +72,19 @@ def stockout_projection(cover: DataFrame, as_of: date) -> DataFrame:
                         .alias("fecha_quiebre"))
 
 
-def replenishment(cover: DataFrame, lead: int = 3, safety: int = 2, review: int = 7) -> DataFrame:
+def replenishment(cover: DataFrame, lead: int = 3, safety: int = 2, review: int = 7,
+                  window_days: int = 28) -> DataFrame:
     """Reorder point = demand x (lead + safety) days, rounded up; at or below
-    it, order up to demand x (lead + safety + review) days."""
-    punto = F.ceil(F.col("demanda_diaria") * float(lead + safety)).cast("long")
-    objetivo = F.ceil(F.col("demanda_diaria") * float(lead + safety + review)).cast("long")
+    it, order up to demand x (lead + safety + review) days.
+
+    ``window_days`` is the window that the daily demand of ``cover`` was taken
+    over: whole units are divided once, so a whole result is not rounded up.
+    """
+    sold = F.round(F.col("demanda_diaria") * window_days).cast("long")
+
+    def units(days: int) -> Column:
+        return F.ceil(sold * days / F.lit(window_days)).cast("long")
+    punto, objetivo = units(lead + safety), units(lead + safety + review)
     pedido = F.when(F.col("stock_actual") <= F.col("punto_reorden"),
                     F.greatest(objetivo - F.col("stock_actual"), F.lit(0))).otherwise(F.lit(0))
     return (cover.withColumn("punto_reorden", punto)

@@ -351,7 +351,8 @@ FROM pos_landed GROUP BY formato, archivo, leido_en"""
 
 DUPLICATE_REPORT_SQL = "WITH " + UNIFIED_SALES_CTE + r""",
 pos_counts AS (
-  SELECT archivo, leido_en, tienda_id, fecha_venta, cod_producto, cantidad, precio,
+  SELECT formato, archivo, leido_en, trim(tienda_id) AS tienda_id, trim(fecha_venta) AS fecha_venta,
+         trim(cod_producto) AS cod_producto, trim(cantidad) AS cantidad, trim(precio) AS precio,
          count(*) AS copias
   FROM pos_landed GROUP BY ALL),
 pos_keys AS (SELECT archivo, tienda_id, fecha_venta, cod_producto, cantidad, precio,

@@ -58,9 +58,16 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return _write_read(spark, df, "gold_kpis_diarios", by=["anio", "mes"])
 
 
-def monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly figures per region and category rolled up from the daily KPI rows."""
-    return reports.monthly_rollup(reports.daily_kpis_exact(consolidated_silver(spark, root)))
+def monthly_rollup(spark: SparkSession, root: str, daily: str | None = None) -> DataFrame:
+    """Monthly figures per region and category rolled up from the daily Gold table.
+
+    ``daily`` is a table of exact daily KPIs that an earlier run wrote; without
+    it, the table is written first.  The roll-up reads nothing else.
+    """
+    if daily is None:
+        daily = run_folder(spark, "gold_kpis_exactos")
+        sinks.overwrite_path(reports.daily_kpis_exact(consolidated_silver(spark, root)), daily)
+    return reports.monthly_rollup(spark.read.parquet(daily))
 
 
 def store_region_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -196,11 +203,14 @@ def star_schema(spark: SparkSession, root: str, folder: str | None = None) -> Da
     silver = consolidated_silver(spark, root)
     tables = star.star_schema(silver, products(spark, root), stores(spark, root),
                               members(spark, root))
+    fact = tables.pop("hechos_ventas")
+    sinks.overwrite_path(fact, f"{folder}/hechos_ventas", by=["fecha"])
+    written = spark.read.schema(fact.schema).parquet(f"{folder}/hechos_ventas").select(*star.FACT_COLUMNS)
+    # The days come from the written fact: Silver is built once.
+    tables["dim_fecha"] = star.date_dimension(written)
     for name, df in tables.items():
-        by = ["fecha"] if name == "hechos_ventas" else []
-        sinks.overwrite_path(df, f"{folder}/{name}", by=by)
-    fact = tables["hechos_ventas"]
-    return spark.read.schema(fact.schema).parquet(f"{folder}/hechos_ventas").select(*star.FACT_COLUMNS)
+        sinks.overwrite_path(df, f"{folder}/{name}")
+    return written
 
 
 # -- Reference SQL (DuckDB) ---------------------------------------------------

@@ -69,3 +69,9 @@ def replace_partitions(rows: DataFrame, table: str, by: Sequence[str], keys: Ite
     (rows.select(*spark.table(table).columns).hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").insertInto(table))
     drop_partitions(spark, table, by, set(keys) - filled)
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Folder that holds the files of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first()["data_type"]

@@ -23,13 +23,14 @@ def catalog_files(files: DataFrame) -> DataFrame:
 
     Copies are counted by an aggregate on the digest joined back, so a
     content shared by many files is combined map-side and a skewed digest
-    is split by adaptive execution instead of filling one window task.
+    is split by adaptive execution instead of filling one window task.  The
+    digests are kept in a checkpoint: each file is read and hashed once.
     """
     digested = files.select("path", "modification_time",
                             F.length("content").cast("long").alias("bytes"),
                             F.sha2("content", 256).alias("sha256"),
                             F.when(F.col("path").contains("."),
-                                   F.lower(F.substring_index("path", ".", -1))).alias("tipo"))
+                                   F.lower(F.substring_index("path", ".", -1))).alias("tipo")).checkpoint()
     copies = digested.groupBy("sha256").agg(F.count(F.lit(1)).alias("copias"))
     return digested.join(copies, "sha256", "left").select(
         "path", "modification_time", "bytes", "sha256", "tipo", "copias")

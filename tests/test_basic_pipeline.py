@@ -91,8 +91,8 @@ def test_revenue_agrees_across_gold_tables(cleaned):
 
 
 def test_bronze_rerun_records_batch_once(spark, raw, scratch):
-    bronze.land_bronze(raw, scratch, AT)
-    bronze.land_bronze(raw, scratch, AT)
+    bronze.land_bronze(raw, scratch, AT, batch="monday")
+    bronze.land_bronze(raw, scratch, AT, batch="monday")
     back = bronze.read_bronze_batch(spark, scratch, AT)
     assert back.count() == raw.count()
     assert rows_of(back.select(*raw.columns)) == rows_of(raw)

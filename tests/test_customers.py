@@ -74,11 +74,12 @@ def test_churn_model_separates_planted_customers(spark):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
-def test_customer_profile_fails_on_conflicting_latest_rows(spark):
+@pytest.mark.parametrize("other", [("plata", date(2020, 1, 1)), ("oro ", date(2020, 1, 1)), ("oro", date(2020, 1, 2))])
+def test_customer_profile_fails_on_conflicting_latest_rows(spark, other):
     from datetime import datetime
     t = datetime(2024, 1, 1)
     members = spark.createDataFrame([("C1", "oro", "Sur", date(2020, 1, 1), t),
-                                     ("C1", "plata", "Sur", date(2020, 1, 1), t)],
+                                     ("C1", other[0], "Sur", other[1], t)],
                                     "cliente_id string, segmento string, region string, "
                                     "fecha_alta date, updated_at timestamp")
     empty = spark.createDataFrame([], "cliente_id string, recency int, frequency long, monetary double")

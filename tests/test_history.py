@@ -112,9 +112,11 @@ def test_change_log_takes_the_next_version(spark, sample_dir, scratch):
 
 def test_expired_rows_leave_no_amounts_behind(spark, sample_dir, scratch):
     from retailake.plans import history as jobs
+    from retailake.sources import catalog
 
-    levels = jobs.apply_retention(spark, sample_dir, folder=scratch)
+    database = catalog.open_database(spark)
+    levels = jobs.apply_retention(spark, sample_dir, folder=scratch, database=database)
     expired = levels.where("nivel = 'vencido'").select("transaction_id")
     assert not expired.isEmpty()
-    for name in ("silver", "hot", "cold"):
-        assert spark.read.parquet(f"{scratch}/{name}").join(expired, "transaction_id", "left_semi").isEmpty()
+    for left in (spark.table(f"{database}.silver_ventas"), *(spark.read.parquet(f"{scratch}/{name}") for name in ("hot", "cold"))):
+        assert left.join(expired, "transaction_id", "left_semi").isEmpty()

@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailake.operators import bronze, inventory, layout
@@ -21,6 +22,19 @@ def test_two_batches_of_one_instant_both_stay(spark, scratch):
     assert sorted(r["id"] for r in got.collect()) == ["a", "b"]
 
 
+def test_batches_without_files_go_by_name(spark, scratch):
+    for name, value in [("one", "a"), ("two", "b"), ("one", "c")]:
+        bronze.land_bronze(spark.createDataFrame([(value,)], "id string"), scratch, AT, batch=name)
+    assert sorted(r["id"] for r in bronze.read_bronze_batch(spark, scratch, AT).collect()) == ["b", "c"]
+    with pytest.raises(ValueError):
+        bronze.land_bronze(spark.createDataFrame([("a",)], "id string"), scratch, AT)
+
+
+def test_whole_reorder_points_are_not_rounded_up(spark):
+    cover = spark.createDataFrame([("t", "p", 1, 116 / 28)], "tienda_id string, producto_id string, stock_actual int, demanda_diaria double")
+    assert inventory.replenishment(cover, 4, 3, 0).first()["punto_reorden"] == 29
+
+
 def test_repeated_pull_that_reaches_further_adds_nothing_twice(spark, scratch):
     days = [datetime(2024, 1, d) for d in range(1, 6)]
     orders = spark.createDataFrame([(f"W{i}", t) for i, t in enumerate(days)], "order_id string, updated_at timestamp")

@@ -123,3 +123,13 @@ def test_reports_keep_going_past_unreadable_tables(spark, scratch):
     assert done["buena"]["filas_antes"] == done["buena"]["filas_despues"] == 3000
     assert done["buena"]["accion"] == "cluster" and done["buena"]["error"] is None
     assert done["perdida"]["accion"] == "compactar" and done["perdida"]["error"]
+
+
+def test_storage_report_takes_catalog_names(spark):
+    from retailake.plans import layout as jobs
+    from retailake.sources import catalog
+
+    table = f"{catalog.open_database(spark)}.t"
+    spark.range(9).repartition(3).write.saveAsTable(table)
+    found = {r.tabla: (r.archivos, bool(r.error)) for r in jobs.storage_report_of(spark, [table, "no_such_table"]).collect()}
+    assert found == {table: (3, False), "no_such_table": (None, True)}

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from retailake.plans import live
+from retailake.sources import catalog
 from retailake.streaming import dashboard, io
 
 SCHEMA = ("transaction_id string, fecha_hora timestamp, fecha date, canal string, "
@@ -130,3 +131,16 @@ def test_progress_log_keeps_every_trigger(spark, scratch):
     rows = io.dropped_late_rows(progress)
     assert [r[0] for r in rows] == sorted(r[0] for r in rows)
     assert sum(r[1] for r in rows) == 7 and sum(r[2] for r in rows) == 1
+
+
+def test_keyed_sink_holds_one_row_per_key(spark, scratch):
+    table = f"{catalog.open_database(spark)}.totales"
+    for n in range(4):
+        for _ in range(2):
+            rows = [(f"t{n}", T, T.date(), "POS" if n % 2 else "WEB", None, Decimal(10), 0)]
+            spark.createDataFrame(rows, SCHEMA).drop("lote").write.mode("append").parquet(f"{scratch}/src")
+        stream = io.file_stream(spark, f"{scratch}/src", spark.read.parquet(f"{scratch}/src").schema)
+        io.run_available(io.upsert_table(dashboard.running_day_sales(stream), table, ["fecha", "canal"], f"{scratch}/ck"))
+        assert spark.table(table).count() == min(n + 1, 2)
+    assert {(r.canal, r.ventas_totales, r.num_transacciones) for r in io.newest_version(spark, table).collect()} == {
+        ("POS", 40.0, 4), ("WEB", 40.0, 4)}
