@@ -13,7 +13,9 @@ import struct
 from array import array
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -69,8 +71,8 @@ def serialise_model(pieces: list[bytes]) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> tuple[PretokenEncoder, list[bytes]]:
-    """Encoder and pieces of a vocabulary file, once per worker process."""
+def load(path: str) -> tuple[PretokenEncoder, list[bytes], pa.Array]:
+    """Encoder and pieces (also in Arrow) of a vocabulary file, once per worker process."""
     pieces = read_ranks(path)
     model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(pieces))
 
@@ -78,7 +80,7 @@ def load(path: str) -> tuple[PretokenEncoder, list[bytes]]:
         found = model.encode([as_chars(p.encode()) for p in parts], num_threads=1)
         return [array("i", ids).tobytes() for ids in found]
 
-    return PretokenEncoder(encode_many), pieces
+    return PretokenEncoder(encode_many), pieces, pa.array(pieces, pa.large_binary())
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -87,7 +89,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     NULL and empty texts have no ids.  An existing column ``ids`` is replaced.
     """
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoder, _ = load(ranks_path)
+        encoder = load(ranks_path)[0]
         return [id_lists([encoder.ids(t.as_py()) for t in texts])]
     return add_columns(docs, "text", {"ids": "array<int>"}, compute)
 
@@ -95,6 +97,10 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ``ids`` stand for; NULL gives none."""
     def compute(ids: pa.Array) -> list[pa.Array]:
-        pieces = load(ranks_path)[1]
-        return [pa.array([b"".join(map(pieces.__getitem__, row.as_py() or ())) for row in ids], pa.binary())]
+        # The bytes of all ids lie one after the other; a text ends where its last id does.
+        found = load(ranks_path)[2].take(ids.flatten())
+        ids_before = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))]).astype(np.int64)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[ids_before] if len(found) else ids_before
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2]])
+        return [texts.cast(pa.binary())]
     return add_columns(tokens, "ids", {"decoded": "binary"}, compute)
