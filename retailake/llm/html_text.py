@@ -156,7 +156,7 @@ def main_text(html: str | None, share: float = 0.2) -> str:
     """The article of a page, its blocks joined by blank lines.
 
     The region spans the lines whose smoothed density reaches ``share`` of the
-    mean density.  If most of its text lies in ``article`` elements, the region
+    mean density of unmarked lines, so that many comments don't lower the bar.  If most of its text lies in ``article`` elements, the region
     is all of these elements that hold such a line.  Marked lines of the region
     must reach the density themselves, unless the marks are around all of it.
     Empty if the page has no text.
@@ -173,7 +173,10 @@ def main_text(html: str | None, share: float = 0.2) -> str:
     texts = [text for text, _ in page.lines]
     density = smooth([len(text) / max(1, tags) for text, tags in page.lines])
     density = [d * weight for d, weight in zip(density, page.weight)]
-    limit = share * sum(density) / len(density)
+    plain = [i for i, weight in enumerate(page.weight) if weight == max(page.weight)]
+    if 2 * max(len(texts[i]) for i in plain) < max(map(len, texts)):  # the marks are around all real text
+        plain = range(len(texts))
+    limit = share * sum(density[i] for i in plain) / len(plain)
     chosen = [i for i, d in enumerate(density) if d >= limit]
     weight = {i: len(texts[i]) * page.weight[i] for i in chosen}
     if 2 * sum(w for i, w in weight.items() if page.article[i]) >= sum(weight.values()):
