@@ -3,7 +3,8 @@
 A sketch keeps every shingle hash below a fixed fraction of the hash range,
 so its size follows the document's and two sketches stay comparable however
 unequal their documents are.  The sketch of a joined text is the union of the
-parts' sketches.  Texts with few shingles keep their eight smallest hashes.
+parts' sketches.  Texts with few shingles keep their 64 smallest hashes; a sketch
+with fewer holds all of its text's.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from retailake.llm.columns import add_columns
 
 SHINGLE_BYTES = 12
 FRACTION = 1 / 32
-LEAST = 8
+LEAST = 64
 #: Rows whose texts are unpacked and compared together, to bound memory.
-ROWS_AT_ONCE = 500
-_LIMIT = np.uint64(int(2**64 * FRACTION))
+ROWS_AT_ONCE = 250
+_LIMIT, _ALL = np.uint64(int(2**64 * FRACTION)), np.uint64(2**64 - 1)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def sketch(text: str | None) -> np.ndarray:
-    """Sorted hashes of the text's shingles below the limit, eight at least."""
+    """Sorted hashes of the text's shingles below the limit, ``LEAST`` at least."""
     data = (text or "").encode()
     if not data:
         return np.zeros(0, np.uint64)
@@ -50,7 +51,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     # Both sketches are complete up to the lower of their two limits.
-    limit = min(max(_LIMIT, x[-1]) for x in (a, b))
+    limit = min(max(_LIMIT, x[-1]) if len(x) >= LEAST else _ALL for x in (a, b))
     a, b = a[a <= limit], b[b <= limit]
     if not len(a) or not len(b):
         return 0.0
@@ -86,8 +87,8 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str], near: dict[str, tup
         return [pa.array(values, pa.string() if fields[name] == "string" else pa.float64())
                 for name, values in out.items()]
 
-    made = add_columns(docs.select(F.struct(*docs.columns).alias("row")), "row", fields, compute, ROWS_AT_ONCE)
-    return made.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in fields], *fields)
+    made = add_columns(docs.select(F.struct(*docs.columns).alias("_document")), "_document", fields, compute, ROWS_AT_ONCE)
+    return made.select(*[F.col("_document")[c].alias(c) for c in docs.columns if c not in fields], *fields)
 
 
 def with_next_text(docs: DataFrame, name: str = "next_text") -> DataFrame:

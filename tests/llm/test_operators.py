@@ -275,3 +275,44 @@ def test_token_totals_come_from_all_kinds_of_changes(docs, spark, scratch, monke
     counted = token_rollup.count_tokens(made.union(more), TOKENIZER, "byte_bpe_50k")
     assert got == {tuple(r) for r in counted.groupBy("source", "lang", "tokenizer").agg({"*": "count", "n_tokens": "sum"})
                    .select("source", "lang", "tokenizer", "count(1)", "sum(n_tokens)").collect()}
+
+
+@pytest.mark.parametrize("size,most", [(4, 0.001), (20, 0.13), (200, 0.13), (1000, 0.09)])
+def test_likeness_is_close_to_containment(size, most):
+    def shingles(text):
+        data = text.encode()
+        return {data[i:i + sketches.SHINGLE_BYTES] for i in range(len(data) - sketches.SHINGLE_BYTES + 1)}
+    errors = []
+    for seed in range(40):
+        text = words(seed, size).split()
+        cut = random.Random(seed).randint(0, size)
+        one, other = " ".join(text), " ".join(text[:cut] + words(seed + 100, size - cut).split())
+        a, b = shingles(one), shingles(other)
+        exact = len(a & b) / min(len(a), len(b))
+        errors.append(abs(sketches.likeness(sketches.sketch(one), sketches.sketch(other)) - exact))
+    assert sum(errors) / len(errors) <= most
+
+
+def test_fingerprints_of_a_table(spark, docs, empty):
+    texts, near = {"text": "row", "other": None}, {"a": ("text", "other")}
+    for table, size in ((docs, len(odd_rows())), (empty, 0)):
+        rows = sketches.add_fingerprints(table.withColumn("other", sketches.half_replaced(table.text, table.text)), texts, near).collect()
+        assert len(rows) == size
+        for r in rows:
+            assert r.row == sketches.to_string(sketches.sketch(r.text)) and (r.a == 1 or r.text)
+
+
+@pytest.mark.parametrize("count", [3, 40])
+def test_comments_stay_out_however_many(count):
+    story = "<p>A long paragraph of the story itself, with all that belongs to it and more.</p>" * 4
+    comment = '<div class="comment"><p><b>Ann</b></p><p>I <i>liked</i> this very much, thank you for writing it.</p></div>'
+    text = html_text.main_text(f"<article><h1>Title</h1>{story}<section>{comment * count}</section></article>")
+    assert text.count("story") == 4 and "liked" not in text
+
+
+def test_page_texts_of_a_table(spark):
+    rows = [(1, "<p>One  &amp; two</p>", "clash"), (1, "<p>One  &amp; two</p>", "clash"), (2, None, "clash"), (None, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    assert sorted(map(str, ((r.page_id, r.text) for r in html_text.extract_text(pages).collect()))) == sorted(map(str, [
+        (1, "One & two"), (1, "One & two"), (2, ""), (None, "")]))
+    assert html_text.extract_text(pages.where("false")).count() == 0
