@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from retailake.functions import business_day
 from retailake.operators import channels, consolidate, quality
 from retailake.operators.dimensions import bounded_broadcast
-from retailake.plans.omnichannel import landed_pos, members, parsed_events, products, stores
+from retailake.plans.omnichannel import CONSOLIDATED_SILVER_CTE, landed_pos, members, parsed_events, products, stores
 from retailake.session import run_folder
 from retailake.sources import catalog, sinks
 from retailake.sources.tables import read_raw
@@ -125,3 +125,7 @@ def hourly_silver_load(spark: SparkSession, root: str, instants: Sequence[dateti
     for upto in instants:
         hourly_run(spark, root, upto, database)
     return spark.table(f"{database}.{SILVER}").select(*OUTPUT_COLUMNS)
+
+
+#: Whatever the instants, the table equals Silver built from all rows (DuckDB).
+HOURLY_SILVER_LOAD_SQL = f"WITH {CONSOLIDATED_SILVER_CTE} SELECT {', '.join(OUTPUT_COLUMNS)} FROM silver"
