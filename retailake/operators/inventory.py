@@ -134,3 +134,30 @@ def stock_alerts(readings: DataFrame, products: DataFrame) -> DataFrame:
             .where(F.col("stock") < F.col("stock_minimo"))
             .select("tienda_id", "producto_id", "fecha", "stock", "stock_minimo",
                     (F.col("stock_minimo") - F.col("stock")).alias("faltante")))
+
+
+def stock_transfers(stock: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Transfers within a region from stores above a product's minimum to stores below it.
+
+    Both sides line up by the units that they can spare or lack, most first, and
+    are matched along their running totals: each stretch between two
+    totals has one sender and one receiver.
+    """
+    limits = bounded_broadcast(products.select("producto_id", "stock_minimo").where(F.col("stock_minimo").isNotNull()))
+    regions = bounded_broadcast(stores.select("tienda_id", "region").where(F.col("region").isNotNull()))
+    spare = F.col("stock_actual").cast("long") - F.col("stock_minimo")
+    sides = (stock.join(limits, "producto_id").join(regions, "tienda_id").withColumn("_sobra", spare).where("_sobra <> 0")
+             .withColumn("_da", F.col("_sobra") > 0).withColumn("_n", F.abs("_sobra")))
+    group = Window.partitionBy("region", "producto_id")
+    line = Window.partitionBy("region", "producto_id", "_da").orderBy(F.desc("_n"), "tienda_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    order = group.orderBy("_total", "_da")
+    ahead = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+
+    def next_store(gives: Column) -> Column:
+        return F.first(F.when(gives, F.col("tienda_id")), ignorenulls=True).over(ahead)
+    return (sides.withColumn("_total", F.sum("_n").over(line))
+            .select("region", "producto_id", next_store(F.col("_da")).alias("tienda_origen"),
+                    next_store(~F.col("_da")).alias("tienda_destino"),
+                    (F.col("_total") - F.coalesce(F.lag("_total").over(order), F.lit(0))).alias("unidades"))
+            .where("unidades > 0 and tienda_origen is not null and tienda_destino is not null"))

@@ -4,14 +4,16 @@ day reprocessing and schema-evolving appends."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailake.operators import channels, history
+from retailake.functions import capitalize_first, nfc
+from retailake.operators import channels, history, validity
 from retailake.plans.basic import DEFAULT_AT
 from retailake.plans.omnichannel import (CONSOLIDATED_SILVER_CTE, PRODUCT_MASTER_CTE,
                                          consolidated_silver, products)
@@ -62,6 +64,48 @@ def product_master(spark: SparkSession, root: str) -> DataFrame:
     return products(spark, root)
 
 
+#: Lasting product dimension with validity periods, and the changes it has taken in.
+DIMENSION, LOADS = "dim_producto_historia", "cargas_productos"
+ATTRIBUTES = ("nombre", "categoria", "marca", "precio_lista", "costo_unitario", "stock_minimo")
+
+
+def load_product_changes(changes: DataFrame, database: str, upto: datetime) -> None:
+    """Take the product changes made since the last load, up to ``upto``, into the dimension."""
+    spark, table, loads = changes.sparkSession, f"{database}.{DIMENSION}", f"{database}.{LOADS}"
+    started = spark.catalog.tableExists(table)
+    if started and spark.catalog.tableExists(loads):
+        last = spark.table(loads).agg(F.max(F.unix_micros("hasta"))).first()[0]
+        changes = changes.where(F.col("changed_at") > F.timestamp_micros(F.lit(last)))
+    deleted = F.col("op") == "D"
+    clean = {"nombre": nfc(F.trim(F.col("nombre"))), "categoria": capitalize_first("categoria")}
+    new = changes.where(F.col("changed_at") <= F.lit(upto)).select(
+        "producto_id", F.col("changed_at").alias("desde"), "version", deleted.alias("borrado"),
+        *[F.when(~deleted, clean.get(c, F.col(c))).alias(c) for c in ATTRIBUTES])
+    new = sinks.materialize(spark, new, run_folder(spark, "cambios"))
+    rows = (validity.extend(spark.table(table), new, "producto_id", ATTRIBUTES) if started
+            else validity.periods(new, "producto_id", ATTRIBUTES))
+    sinks.overwrite_table(sinks.materialize(spark, rows, run_folder(spark, "dimension")), table)
+    spark.range(1).select(F.lit(upto).cast("timestamp").alias("hasta")).write.mode("append").saveAsTable(loads)
+
+
+def product_dimension_history(spark: SparkSession, root: str, instants: Sequence[datetime] | None = None,
+                              database: str | None = None) -> DataFrame:
+    """Product attributes with the periods in which they held.
+
+    The dimension is loaded at each of the rising ``instants``, by default once
+    in between and once with all changes.
+    """
+    database = catalog.open_database(spark, database)
+    changes = read_raw(spark, root, "productos")
+    if instants is None:
+        newest = changes.agg(F.max(F.unix_micros("changed_at"))).first()[0] or 0
+        instants = [AS_OF_TIME, datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=newest)]
+    for upto in instants:
+        load_product_changes(changes, database, upto)
+    return (spark.table(f"{database}.{DIMENSION}").where(~F.col("borrado"))
+            .select("producto_id", "valido_desde", "valido_hasta", *ATTRIBUTES))
+
+
 def _next_version(spark: SparkSession, log: str) -> int:
     """One more than the greatest version in a change log; 1 for a log not yet written."""
     try:

@@ -6,10 +6,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailake.operators import inventory
 from retailake.plans import basic
+from retailake.plans.omnichannel import PRODUCT_MASTER_CTE, products, stores
 from retailake.session import run_folder
 from retailake.sources import sinks
 from retailake.sources.tables import read_raw
@@ -61,6 +63,12 @@ def export_stock_snapshot(spark: SparkSession, root: str, as_of: date = AS_OF,
     return spark.read.schema(SNAPSHOT_SCHEMA).option("header", "true").csv(path)
 
 
+def stock_transfers(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Surplus stock to send to stores of the same region below their minimum, before anything is ordered."""
+    as_of = as_of or read_raw(spark, root, "inventario").agg(F.max("fecha")).first()[0]
+    return inventory.stock_transfers(current_stock(spark, root, as_of), products(spark, root), stores(spark, root))
+
+
 # -- Reference SQL (DuckDB) ---------------------------------------------------
 
 _STOCK = """
@@ -118,3 +126,18 @@ SELECT *, esperado - stock AS diferencia FROM e WHERE esperado - stock <> 0"""
 
 EXPORT_STOCK_SNAPSHOT_SQL = "WITH " + _STOCK + """
 SELECT *, DATE '2024-12-31' AS fecha_snapshot FROM stock"""
+
+#: Senders and receivers whose stretches of the running totals overlap.
+STOCK_TRANSFERS_SQL = "WITH " + PRODUCT_MASTER_CTE + """,
+counts AS (SELECT tienda_id, producto_id, fecha, min(stock) AS stock FROM inventario WHERE stock IS NOT NULL GROUP BY ALL),
+latest AS (SELECT tienda_id, producto_id, arg_max(stock, fecha) AS stock FROM counts GROUP BY ALL),
+region_of AS (SELECT tienda_id, min(region) AS region FROM tiendas GROUP BY tienda_id),
+d AS (SELECT region, producto_id, tienda_id, stock - stock_minimo AS sobra
+      FROM latest JOIN product_master USING (producto_id) JOIN region_of USING (tienda_id)
+      WHERE stock_minimo IS NOT NULL AND region IS NOT NULL),
+t AS (SELECT *, sum(abs(sobra)) OVER (PARTITION BY region, producto_id, sobra > 0 ORDER BY abs(sobra) DESC, tienda_id) AS hasta
+      FROM d WHERE sobra <> 0)
+SELECT a.region, a.producto_id, a.tienda_id AS tienda_origen, b.tienda_id AS tienda_destino,
+       CAST(least(a.hasta, b.hasta) - greatest(a.hasta - a.sobra, b.hasta + b.sobra) AS BIGINT) AS unidades
+FROM t a JOIN t b ON a.region = b.region AND a.producto_id = b.producto_id AND a.sobra > 0 AND b.sobra < 0
+WHERE least(a.hasta, b.hasta) > greatest(a.hasta - a.sobra, b.hasta + b.sobra)"""
