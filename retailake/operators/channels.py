@@ -69,7 +69,11 @@ def pos_unique_lines(landed: DataFrame) -> DataFrame:
 
 def pos_sales(landed: DataFrame) -> DataFrame:
     """Landed POS lines (both layouts, shared names) in the unified shape."""
-    lines = pos_unique_lines(landed)
+    return unified_pos_lines(pos_unique_lines(landed))
+
+
+def unified_pos_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Numbered POS lines in the unified shape, one row each; ``keep`` names columns to carry along."""
     qty = parse_int_text("cantidad")
     unit = parse_decimal_text("precio")
     return lines.select(
@@ -85,7 +89,7 @@ def pos_sales(landed: DataFrame) -> DataFrame:
         line_total(qty, unit).alias("monto_total"),
         _zero().alias("descuento"),
         F.lit("completado").alias("estado"),
-        pack_metadata(archivo=F.col("archivo")).alias("metadata"))
+        pack_metadata(archivo=F.col("archivo")).alias("metadata"), *keep)
 
 
 #: What makes one version of a web order line newer than another, in this order.
@@ -105,8 +109,10 @@ def latest_web_lines(orders: DataFrame) -> DataFrame:
             .select("order_id", "product_id", "_r.*"))
 
 
-def web_sales(orders: DataFrame) -> DataFrame:
-    """Web order lines (latest version of each) in the unified shape."""
+def web_sales(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Web order lines (latest version of each) in the unified shape.
+
+    ``keep`` names order columns to carry along."""
     latest = latest_web_lines(orders)
     return latest.select(
         digest(F.lit("WEB"), "order_id", "product_id").alias("transaction_id"),
@@ -120,7 +126,7 @@ def web_sales(orders: DataFrame) -> DataFrame:
         line_total(F.col("quantity"), F.col("unit_price")).alias("monto_total"),
         F.coalesce(F.col("descuento"), _zero()).alias("descuento"),
         F.lower(F.trim(F.col("estado"))).alias("estado"),
-        pack_metadata(order_id=F.col("order_id")).alias("metadata"))
+        pack_metadata(order_id=F.col("order_id")).alias("metadata"), *keep)
 
 
 def app_sales(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from retailake.operators import prices
 from retailake.plans import audits
 from retailake.plans.omnichannel import CONSOLIDATED_SILVER_CTE
 
-from tests.helpers import duck, rows_of, sql_rows
+from tests.helpers import at, duck, made_up_raw, rows_of, sql_rows
 
 ARRIVALS = {"pos_formato1": "leido_en", "pos_formato2": "leido_en", "pedidos_web": "updated_at", "eventos_app": "received_at"}
 
@@ -50,6 +50,35 @@ def test_price_audit_matches_reference_sql(spark, data_root, folder):
     assert rows_of(audits.list_price_audit(spark, root)) == sql_rows(duck(root), audits.LIST_PRICE_AUDIT_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_landed_row_is_accounted_for(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    con, account = duck(root), audits.landing_reconciliation(spark, root)
+    rows = rows_of(account)
+    assert rows == sql_rows(con, audits.LANDING_RECONCILIATION_SQL)
+    landed = sum(con.execute(f"SELECT count(*) FROM {table}").fetchone()[0] for table in ARRIVALS)
+    assert sum(filas for *_, filas in rows) == landed
+    silver = dict(con.execute(f"WITH {CONSOLIDATED_SILVER_CTE} SELECT canal, count(*) FROM silver GROUP BY canal").fetchall())
+    assert {r.canal: r.n for r in account.where("destino = 'silver'").groupBy("canal").agg(F.sum("filas").alias("n")).collect()} == silver
+
+
+def test_destinations_of_made_up_rows(spark, scratch):
+    order = ("o", "p", at(1), at(2), 1, Decimal(10), None, None, "pendiente")
+    changed = ("o", "p", at(1), at(3), 2, Decimal(10), None, None, "completado")
+    line = ("t", "2024-03-01 10:00:00", "p", "1", "5.00", "f.csv")
+    purchase = '{"event_id": "e", "event_type": "purchase", "timestamp": "2024-03-01T10:00:00Z", "product_id": "p", "quantity": 1, "price": 5}'
+    made_up_raw(spark, scratch, [order, order, changed],
+                [(1, at(2), purchase), (2, at(3), purchase), (3, at(3), purchase[:20]), (4, at(3), '{"event_type": "view"}'),
+                 (5, at(3), '{"event_type": "purchase"}')],
+                # The second read holds one more copy of the line than the first.
+                [(*line, at(2)), (*line, at(3)), (*line, at(3)), (*line[:3], "0", *line[4:], at(3))])
+    got = {(r.canal, r.dia.day, r.destino): r.filas for r in audits.landing_reconciliation(spark, scratch).collect()}
+    assert got == {("WEB", 2, "repetida"): 1, ("WEB", 2, "reemplazada"): 1, ("WEB", 3, "silver"): 1,
+                   ("APP", 2, "silver"): 1, ("APP", 3, "repetida"): 1, ("APP", 3, "corrupta"): 1, ("APP", 3, "sin_venta"): 1,
+                   ("APP", 3, "rechazada"): 1,
+                   ("POS", 2, "silver"): 1, ("POS", 3, "repetida"): 1, ("POS", 3, "silver"): 1, ("POS", 3, "rechazada"): 1}
+
+
 def test_later_price_changes_leave_earlier_sales_alone(spark):
     def at(day):
         return datetime(2024, 5, day, tzinfo=timezone.utc)
