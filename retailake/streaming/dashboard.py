@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +62,16 @@ def late_rows(rows: DataFrame, size: str = "1 minute", delay: str = "2 minutes")
 
 def realtime_customers_approx(stream: DataFrame, size: str = "1 minute", delay: str = "2 minutes",
                               rsd: float = 0.01) -> DataFrame:
-    """As :func:`realtime_sales`, with a HyperLogLog++ estimate of distinct
-    customers, whose state stays small however many customers a window has."""
+    """As :func:`realtime_sales`, with an estimate of distinct customers of relative error ``rsd``.
+
+    The state of a window is a sketch that grows with its customers up to a
+    fixed size, so many windows with few customers each take little memory.
+    """
+    size_log2 = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     agg = (stream.withWatermark("fecha_hora", delay)
            .groupBy(F.window("fecha_hora", size), "canal")
            .agg(F.count("transaction_id").alias("num_transacciones"),
-                F.approx_count_distinct("cliente_id", rsd).alias("clientes_aprox")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("cliente_id", size_log2)).alias("clientes_aprox")))
     return _flat_window(agg).select("window_start", "window_end", "canal", "num_transacciones",
                                     "clientes_aprox")
 

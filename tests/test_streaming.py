@@ -86,6 +86,17 @@ def test_approximate_customers_within_tolerance(spark, scratch):
     assert ok >= 0.95 * len(got)
 
 
+def test_windows_with_few_customers_take_little_state(spark, scratch):
+    rows = [(f"t{i}", T + timedelta(minutes=i), date(2024, 3, 1), "APP", f"C{i}", Decimal(1)) for i in range(2000)]
+    src = scratch + "/src"
+    io.replay(spark.createDataFrame(rows, SCHEMA.removesuffix(", lote int")), src, F.col("fecha_hora"))
+    totals = dashboard.realtime_customers_approx(io.file_stream(spark, src, spark.read.parquet(src).schema))
+    progress = io.run_logged(spark, lambda: io.append_files(totals, scratch + "/out", scratch + "/ck"))
+    most = max(op["memoryUsedBytes"] for p in progress for op in p["stateOperators"])
+    assert most < 2000 * 2000
+    assert {r["clientes_aprox"] for r in spark.read.parquet(scratch + "/out").collect()} == {1}
+
+
 def test_running_totals_survive_restart(spark, scratch):
     df = spark.createDataFrame(_rows(), SCHEMA).drop("lote")
     src, out, ck = scratch + "/src", scratch + "/out", scratch + "/ck"
