@@ -97,6 +97,14 @@ def test_windows_with_few_customers_take_little_state(spark, scratch):
     assert {r["clientes_aprox"] for r in spark.read.parquet(scratch + "/out").collect()} == {1}
 
 
+def test_replayed_silver_is_sorted_in_tasks_of_bounded_size(spark, sample_dir, scratch, monkeypatch):
+    landed = []
+    replay = io.replay
+    monkeypatch.setattr(io, "replay", lambda df, *rest: (landed.append(df), replay(df, *rest)))
+    live.running_day_sales(spark, sample_dir, scratch)
+    assert "RebalancePartitions" in landed[0]._jdf.queryExecution().analyzed().toString()
+
+
 def test_running_totals_survive_restart(spark, scratch):
     df = spark.createDataFrame(_rows(), SCHEMA).drop("lote")
     src, out, ck = scratch + "/src", scratch + "/out", scratch + "/ck"
