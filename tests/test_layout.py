@@ -109,6 +109,11 @@ def test_column_stats_render_text(spark):
                    "n": (None, None, 2, 0)}
 
 
+def test_column_stats_repeat_no_row_per_column(spark):
+    df = spark.createDataFrame([("a", 1, 2.5), ("b", 1, None)], "s string, n int, x double")
+    assert "Expand" not in layout.column_stats(df)._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_reports_keep_going_past_unreadable_tables(spark, scratch):
     from retailake.plans import layout as jobs
     _table(spark, scratch + "/ok")
