@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from retailake.functions import strict_date
 from retailake.operators import bronze, silver, summary
 from retailake.plans.basic import DEFAULT_AT
-from retailake.session import run_folder
 from retailake.sources import catalog, sinks
 from retailake.sources.tables import read_raw, read_table
 
@@ -45,20 +44,19 @@ def nightly_run(rows: DataFrame, upload: str, database: str, at: datetime = DEFA
     names = {name: f"{database}.{name}" for name in (BRONZE, SILVER, SUMMARY, UPLOADS, *GOLD)}
     own = F.col("carga") == upload
 
-    landed = bronze.stamp_ingest(rows, at).withColumn("carga", F.lit(upload))
-    catalog.replace_partitions(landed, names[BRONZE], ["carga"], [(upload,)])
-    clean = silver.clean_sales(read_table(spark, names[BRONZE]).where(own), at).withColumn("carga", F.lit(upload))
-    catalog.replace_partitions(clean, names[SILVER], ["carga"], [(upload,)])
+    catalog.write_partition(bronze.stamp_ingest(rows, at), names[BRONZE], "carga", upload)
+    clean = silver.clean_sales(read_table(spark, names[BRONZE]).where(own), at)
+    catalog.write_partition(clean, names[SILVER], "carga", upload)
 
     total = summary.summarize(read_table(spark, names[SILVER]).where(own))
     if last:
         total = summary.merge(total, read_table(spark, names[SUMMARY]).where(F.col("corrida") == last))
-        total = sinks.materialize(spark, total, run_folder(spark, "resumen"))
-    catalog.replace_partitions(total.withColumn("corrida", F.lit(run)), names[SUMMARY], ["corrida"], [(run,)])
+    catalog.write_partition(total, names[SUMMARY], "corrida", run)
     total = read_table(spark, names[SUMMARY]).where(F.col("corrida") == run)
     for name, report in GOLD.items():
         sinks.overwrite_table(report(total), names[name])
-    entry = spark.createDataFrame([(upload, run, at)], "carga string, corrida int, terminada timestamp")
+    entry = spark.range(1, numPartitions=1).select(F.lit(upload).alias("carga"), F.lit(run).alias("corrida"),
+                                                   F.lit(at).cast("timestamp").alias("terminada"))
     entry.write.mode("append").saveAsTable(names[UPLOADS])
     catalog.drop_partitions(spark, names[SUMMARY], ["corrida"], [(last,)])
 

@@ -71,6 +71,22 @@ def replace_partitions(rows: DataFrame, table: str, by: Sequence[str], keys: Ite
     drop_partitions(spark, table, by, set(keys) - filled)
 
 
+def write_partition(rows: DataFrame, table: str, column: str, value) -> None:
+    """Make the partition ``column=value`` of a table hold exactly ``rows``.
+
+    ``rows`` may be read from other partitions of the table, which is created
+    if it doesn't exist.  One partition needs no shuffle: each task writes its
+    own file, so writing and the next reading are shared by all tasks.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn(column, F.lit(value))
+    if not spark.catalog.tableExists(table):
+        rows.write.mode("overwrite").partitionBy(column).saveAsTable(table)
+        return
+    drop_partitions(spark, table, [column], [(value,)])
+    rows.select(*spark.table(table).columns).write.mode("append").insertInto(table)
+
+
 def table_folder(spark: SparkSession, table: str) -> str:
     """Folder that holds the files of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
