@@ -138,3 +138,14 @@ def test_storage_report_takes_catalog_names(spark):
     spark.range(9).repartition(3).write.saveAsTable(table)
     found = {r.tabla: (r.archivos, bool(r.error)) for r in jobs.storage_report_of(spark, [table, "no_such_table"]).collect()}
     assert found == {table: (3, False), "no_such_table": (None, True)}
+
+
+def test_maintenance_lists_the_files_of_a_compacted_table_once_before_and_once_after(spark, scratch, monkeypatch):
+    from retailake.plans import layout as jobs
+    spark.range(40).selectExpr("id", "id % 4 AS k").write.partitionBy("k").parquet(scratch + "/t")
+    listed, data_files = [], layout.data_files
+    monkeypatch.setattr(layout, "data_files", lambda session, path: listed.append(path) or data_files(session, path))
+    done = jobs.maintain_tables(spark, {"t": scratch + "/t"}, [("t", None)], scratch + "/new").first()
+    assert (done.filas_antes, done.filas_despues, done.error) == (40, 40, None)
+    assert done.archivos_despues == 4 <= done.archivos_antes
+    assert listed == [scratch + "/t", scratch + "/new/t"]
