@@ -26,7 +26,7 @@ from retailake.llm.components import connected_components
 SHINGLE_CHARS = 10
 BANDS = 6
 ROWS_PER_BAND = 3
-SKETCH_LONGS = 8
+SKETCH_LONGS = 16
 
 
 def _row_key() -> dict[str, Column]:
@@ -100,7 +100,7 @@ def _sketches(lines: DataFrame) -> DataFrame:
     such shingles as differing bits.
     """
     gram = F.col("gram")
-    bit = F.expr("shiftleft(1L, shiftrightunsigned(gram, 3) & 63)")
+    bit = F.expr("shiftleft(1L, shiftrightunsigned(gram, 8) & 63)")
     parts = [F.bit_xor(F.when(F.pmod(gram, F.lit(SKETCH_LONGS)) == i, bit).otherwise(F.lit(0).cast("long")))
              for i in range(SKETCH_LONGS)]
     return (lines.select("node", F.explode(F.array_distinct(_grams(F.col("line")))).alias("gram"))
@@ -108,10 +108,12 @@ def _sketches(lines: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(x: str, y: str, similarity: float) -> Column:
-    """Whether the sketches of ``x`` and ``y`` leave room for the similarity; true for all similar pairs."""
+    """Whether the sizes and sketches of ``x`` and ``y`` leave room for the similarity; true for all similar pairs."""
+    sizes = F.col(f"{x}.n"), F.col(f"{y}.n")
     apart = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
                  for i in range(SKETCH_LONGS)), F.lit(0))
-    return apart * (1 + similarity) <= (1 - similarity) * (F.col(f"{x}.n") + F.col(f"{y}.n")) + 1e-6
+    return ((F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-6)
+            & (apart * (1 + similarity) <= (1 - similarity) * (sizes[0] + sizes[1]) + 1e-6))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:

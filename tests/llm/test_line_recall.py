@@ -33,3 +33,12 @@ def test_nine_of_ten_similar_pairs_are_joined(spark):
     # No line is in a component without a line that it resembles.
     partners = {i for pair in similar for i in pair}
     assert set(found) <= partners
+
+
+def test_long_lines_that_differ_are_told_apart_without_their_texts(spark):
+    random = Random(7)
+    # Random letters made up for the test: no two of these lines have a shingle in common.
+    texts = ["".join(random.choices("abcdefghijklmnopqrst", k=length)) for length in (1500, 1500, 1000)]
+    made = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    placed = made.selectExpr("1L AS band", "node", "node AS component")
+    assert lines._between_components(placed, lines._sketches(made), 0.8).collect() == []
