@@ -163,3 +163,16 @@ def test_keyed_sink_holds_one_row_per_key(spark, scratch):
         assert spark.table(table).count() == min(n + 1, 2)
     assert {(r.canal, r.ventas_totales, r.num_transacciones) for r in io.newest_version(spark, table).collect()} == {
         ("POS", 40.0, 4), ("WEB", 40.0, 4)}
+
+
+def test_silver_lands_with_little_data_per_task(spark, scratch, monkeypatch):
+    # Rows of 16 random bytes made up for the test: 96 MB in all.
+    rows = spark.range(6_000_000).select(F.xxhash64("id").alias("clave"), F.timestamp_micros(F.xxhash64("id", "id") % 10**15).alias("fecha_hora"))
+    monkeypatch.setattr(live, "consolidated_silver", lambda *_: rows)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory, None)
+    live._silver_stream(spark, "", scratch)
+    landed = spark.read.parquet(f"{scratch}/silver_fuente").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in landed) == 6_000_000
+    assert max(r["count"] for r in landed) < 1_200_000
+    assert spark.conf.get(advisory, None) == before
