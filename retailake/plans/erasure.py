@@ -1,8 +1,9 @@
 """Erasure of members who ask to be forgotten, from every layer.
 
 Bronze goes too, raw payloads included, so that no rebuild brings them back.
-Only the days that name a member are rewritten, and the copy a rewrite needs
-holds no more than the rows that stay.
+Only the days that name a member are rewritten, straight from their own files.
+Tables without days need a copy for that, which holds no more than the rows
+that stay.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailake.functions import business_day
-from retailake.operators import consolidate, customers
-from retailake.plans.omnichannel import CONSOLIDATED_SILVER_CTE, consolidated_silver, parsed_events, unified_sales
+from retailake.operators import channels, consolidate, customers
+from retailake.plans.omnichannel import (CONSOLIDATED_SILVER_CTE, landed_pos, members as member_dimension, parsed_events,
+                                         products, stores)
 from retailake.session import run_folder
 from retailake.sources import catalog, sinks
 from retailake.sources.tables import read_raw, read_table
@@ -33,8 +35,11 @@ def fill_member_tables(spark: SparkSession, root: str, database: str) -> None:
     save("bronze_miembros", read_raw(spark, root, "miembros"))
     save("bronze_web", read_raw(spark, root, "pedidos_web"), "updated_at")
     save("bronze_app", parsed_events(spark, root), "received_at")
-    save("silver_ventas", consolidated_silver(spark, root))
-    save("silver_rechazadas", consolidate.split_valid(unified_sales(spark, root))[1])
+    # Web orders and parsed events come from the Bronze tables, so payloads are parsed once.
+    web, app = (read_table(spark, f"{database}.{name}").drop("dia") for name in ("bronze_web", "bronze_app"))
+    valid, rejected = consolidate.split_valid(channels.unify_channels(landed_pos(spark, root), web, app))
+    save("silver_ventas", consolidate.consolidate(valid, products(spark, root), stores(spark, root), member_dimension(spark, root)))
+    save("silver_rechazadas", rejected)
     silver = read_table(spark, f"{database}.silver_ventas")
     # Without sales there is nobody to score, whatever the day.
     as_of = silver.agg(F.coalesce(F.max("fecha"), F.current_date())).first()[0]
@@ -72,16 +77,15 @@ def erase(spark: SparkSession, database: str, members: DataFrame) -> DataFrame:
         table = f"{database}.{name}"
         rows = read_table(spark, table)
         split = split_events if name == "bronze_app" else lambda r, m, c=column: split_by_member(r, c, m)
-        before, by = rows.count(), [day] if day else []
-        deleted = {tuple(r)[:-1]: r["count"] for r in split(rows, members)[0].groupBy(*by).count().collect() if r["count"]}
-        if deleted:
-            touched = rows.where(catalog.in_partitions(deleted, by)) if by else rows
-            kept = sinks.materialize(spark, split(touched, members)[1], run_folder(spark, f"quedan_{name}"))
-            if by:
-                catalog.replace_partitions(kept, table, by, deleted)
-            else:
-                sinks.overwrite_table(kept, table)
-        report.append((layer, name, sum(deleted.values()), before - sum(deleted.values())))
+        by = [day] if day else []
+        held, deleted = ({tuple(r)[:-1]: r["count"] for r in part.groupBy(*by).count().collect() if r["count"]}
+                         for part in (rows, split(rows, members)[0]))
+        if deleted and by:
+            kept = split(rows.where(catalog.in_partitions(deleted, by)), members)[1]
+            catalog.rewrite_partitions(kept, table, by, [key for key, n in deleted.items() if n == held[key]])
+        elif deleted:
+            sinks.overwrite_table(sinks.materialize(spark, split(rows, members)[1], run_folder(spark, f"quedan_{name}")), table)
+        report.append((layer, name, sum(deleted.values()), sum(held.values()) - sum(deleted.values())))
     return spark.createDataFrame(report, "capa string, tabla string, filas_borradas long, filas_quedan long")
 
 

@@ -65,10 +65,19 @@ def replace_partitions(rows: DataFrame, table: str, by: Sequence[str], keys: Ite
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
         return sinks.overwrite_table(rows, table, by)
-    filled = partition_keys(rows, by)
+    rewrite_partitions(rows, table, by, set(keys) - partition_keys(rows, by))
+
+
+def rewrite_partitions(rows: DataFrame, table: str, by: Sequence[str], emptied: Iterable[tuple] = ()) -> None:
+    """Replace the partitions of a table that ``rows`` fall in, and drop the partitions ``emptied``.
+
+    ``rows`` may be read from the same partitions: their old files stay until
+    all new ones are written.
+    """
+    spark = rows.sparkSession
     (rows.select(*spark.table(table).columns).hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").insertInto(table))
-    drop_partitions(spark, table, by, set(keys) - filled)
+    drop_partitions(spark, table, by, emptied)
 
 
 def write_partition(rows: DataFrame, table: str, column: str, value) -> None:

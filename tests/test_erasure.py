@@ -9,7 +9,7 @@ import pytest
 from retailake.operators import channels
 from retailake.plans import erasure
 from retailake.plans.omnichannel import landed_pos
-from retailake.sources import catalog
+from retailake.sources import app_events, catalog, sinks
 
 from tests.helpers import at, duck, made_up_raw, rows_of, sql_rows
 
@@ -44,3 +44,14 @@ def test_no_file_names_an_erased_member(spark, scratch):
     assert made and not [f for f in made if names_member(f)]
     rebuilt = channels.unify_channels(landed_pos(spark, scratch), spark.table(f"{database}.bronze_web"), spark.table(f"{database}.bronze_app"))
     assert rebuilt.where("cliente_id = 'gone'").count() == 0 < rebuilt.count()
+
+
+def test_payloads_are_parsed_once_and_days_rewritten_without_a_copy(spark, data_root, monkeypatch):
+    parsed, copied = [], []
+    parse, materialize = app_events.parse_events, sinks.materialize
+    monkeypatch.setattr(app_events, "parse_events", lambda raw: parsed.append(1) or parse(raw))
+    monkeypatch.setattr(sinks, "materialize", lambda session, rows, path: copied.append(rows.columns) or materialize(session, rows, path))
+    report = erasure.erase_members(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sum(r.filas_borradas > 0 for r in report) >= 4
+    assert len(parsed) == 1
+    assert copied and not [c for c in copied if "dia" in c or "fecha" in c]
