@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailake.session import run_folder
+from retailake.session import run_folder, settings
 from retailake.sources import sinks
 
 
@@ -75,8 +75,9 @@ def rewrite_partitions(rows: DataFrame, table: str, by: Sequence[str], emptied:
     all new ones are written.
     """
     spark = rows.sparkSession
-    (rows.select(*spark.table(table).columns).hint("rebalance", *by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(table))
+    # Inserts into a catalog table take the mode from the session and ignore the writer's options.
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        rows.select(*spark.table(table).columns).hint("rebalance", *by).write.mode("overwrite").insertInto(table)
     drop_partitions(spark, table, by, emptied)
 
 

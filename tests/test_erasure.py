@@ -9,6 +9,7 @@ import pytest
 from retailake.operators import channels
 from retailake.plans import erasure
 from retailake.plans.omnichannel import landed_pos
+from retailake.session import settings
 from retailake.sources import app_events, catalog, sinks
 
 from tests.helpers import at, duck, made_up_raw, rows_of, sql_rows
@@ -55,3 +56,13 @@ def test_payloads_are_parsed_once_and_days_rewritten_without_a_copy(spark, data_
     assert sum(r.filas_borradas > 0 for r in report) >= 4
     assert len(parsed) == 1
     assert copied and not [c for c in copied if "dia" in c or "fecha" in c]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_rewriting_days_keeps_all_others(spark, mode):
+    table = f"{catalog.open_database(spark)}.dias"
+    sinks.overwrite_table(spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c")], "n int, dia string"), table, ["dia"])
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        catalog.rewrite_partitions(spark.table(table).where("dia = 'a' and n > 1"), table, ["dia"], [("c",)])
+        catalog.replace_partitions(spark.createDataFrame([(5, "d")], "n int, dia string"), table, ["dia"], [("d",)])
+    assert sorted(map(tuple, spark.table(table).collect())) == [(2, "a"), (3, "b"), (5, "d")]
