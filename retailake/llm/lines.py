@@ -44,8 +44,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _signature_shingles(line: Column) -> Column:
-    blank = r"\x20\x09-\x0D"
-    pattern = rf"(?s)(?:^|[{blank}]+|(?<=[^{blank}]{{{SHINGLE_CHARS}}}))(?=(.{{1,{SHINGLE_CHARS}}}))"
+    # Each match begins where the last one ended: the first skips the start of a
+    # word, up to ten characters, and those after it one character each.
+    pattern = rf"(?s)\s*+(?=(.{{1,{SHINGLE_CHARS}}}))(?:(?<!\S)\S{{1,{SHINGLE_CHARS}}}+|\S)"
     return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
 
@@ -157,7 +158,8 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     buckets = found.select("node", F.explode("buckets").alias("bucket")).select("node", "bucket.*")
     near = _similar(buckets.select(F.col("node").alias("a"), F.col("head").alias("b")), texts, similarity)
     groups = connected_components(near).checkpoint()
-    placed = (buckets.join(groups, "node", "left")
+    # Heads have been compared with every line of their buckets.
+    placed = (buckets.where("node <> head").join(groups, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")))
     missed = _similar(_between_components(placed, sketches, similarity), texts, similarity)
     # The components found so far stand for their links.
