@@ -42,3 +42,13 @@ def test_long_lines_that_differ_are_told_apart_without_their_texts(spark):
     made = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
     placed = made.selectExpr("1L AS band", "node", "node AS component")
     assert lines._between_components(placed, lines._sketches(made), 0.8).collect() == []
+
+
+def test_lines_meet_the_head_of_their_bucket_once(spark, monkeypatch):
+    # Two copies of one line with edits, made up for the test: just too different to be similar.
+    words = ["".join(Random(i).choices("abcdefghijklmnopqrst", k=6)) for i in range(66)]
+    texts = [" ".join(words[:at] + words[60 + at // 10:63 + at // 10] + words[at + 3:60]) for at in (10, 30)]
+    compared, similar = [], lines._similar
+    monkeypatch.setattr(lines, "_similar", lambda pairs, *args: compared.append(pairs.where("a <> b").count()) or similar(pairs, *args))
+    assert lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "node long, line string"), 0.76).collect() == []
+    assert compared[0] > 0 and compared[1] == 0
